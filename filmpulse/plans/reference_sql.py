@@ -1,0 +1,7 @@
+"""Independent DuckDB SQL for the study's queries, used to test the Spark plans."""
+
+from __future__ import annotations
+
+
+def all_queries() -> dict[str, str]:
+    return {}
