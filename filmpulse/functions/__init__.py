@@ -8,10 +8,11 @@ from filmpulse.functions.columns import (
     country_list,
     digits,
     exact_mean,
+    field,
+    field_count,
     four_digit_year,
     known,
     lag_days,
-    log_fields,
     money,
     movie_age,
     positive_ln,
@@ -36,10 +37,11 @@ __all__ = [
     "country_list",
     "digits",
     "exact_mean",
+    "field",
+    "field_count",
     "four_digit_year",
     "known",
     "lag_days",
-    "log_fields",
     "money",
     "movie_age",
     "positive_ln",

@@ -22,6 +22,13 @@ MAX_EPOCH_SECONDS = 253402300799
 
 SECONDS_PER_DAY = 86400
 
+# White space stripped around raw fields: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+# Field separator of the rating log.
+LOG_SEPARATOR = "::"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,7 +36,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove white space, carriage returns included, at both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def known(c: Column | str) -> Column:
@@ -44,17 +51,25 @@ def canonical_id(c: Column | str) -> Column:
     White space and single quotes are removed at both ends; the digits stay as
     written, leading zeros included.
     """
-    return F.concat(F.lit("tt"), F.regexp_replace(_col(c), r"^[\s']+|[\s']+$", ""))
+    return F.concat(F.lit("tt"), F.btrim(_col(c), F.lit(WHITE_SPACE + "'")))
+
 
+def field_count(text: Column | str, separator: str = LOG_SEPARATOR) -> Column:
+    """Number of ``separator``-delimited fields, counting separators left to right."""
+    t = _col(text)
+    removed = F.length(t) - F.length(F.replace(t, F.lit(separator), F.lit("")))
+    return (removed / F.lit(len(separator))).cast("int") + F.lit(1)
 
-def log_fields(line: Column | str) -> Column:
-    """The ``::``-separated fields of a rating log line, after stripping the line."""
-    return F.split(strip_space(line), "::", -1)
+
+def field(text: Column | str, n: int, separator: str = LOG_SEPARATOR) -> Column:
+    """The ``n``-th field (from 1), white space stripped; empty past the last field."""
+    return strip_space(F.split_part(_col(text), F.lit(separator), F.lit(n)))
 
 
 def digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits."""
-    return _col(c).rlike("^[0-9]+$")
+    c = _col(c)
+    return (F.length(c) > 0) & (F.length(F.translate(c, "0123456789", "")) == 0)
 
 
 def utc_date_of_epoch(epoch_seconds: Column | str) -> Column:
@@ -112,17 +127,17 @@ def release_date(c: Column | str) -> Column:
 def four_digit_year(c: Column | str) -> Column:
     """Year only when written as exactly four digits; ranges like ``2014–2016`` give NULL."""
     t = strip_space(_col(c))
-    return F.when(t.rlike("^[0-9]{4}$"), t.cast("int"))
+    return F.when((F.length(t) == 4) & digits(t), t.cast("int"))
 
 
 def vote_count(c: Column | str) -> Column:
     """Vote count with thousands commas removed; NULL when not a number."""
-    return F.regexp_replace(strip_space(known(c)), ",", "").try_cast("bigint")
+    return F.replace(strip_space(known(c)), F.lit(","), F.lit("")).try_cast("bigint")
 
 
 def money(c: Column | str) -> Column:
     """Gross such as ``$1,234,567.00`` as DECIMAL(18,2); cents kept."""
-    return F.regexp_replace(strip_space(known(c)), r"[$,]", "").try_cast("decimal(18,2)")
+    return F.translate(strip_space(known(c)), "$,", "").try_cast("decimal(18,2)")
 
 
 def score(c: Column | str) -> Column:

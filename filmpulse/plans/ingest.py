@@ -70,17 +70,17 @@ PAYLOAD_SCHEMA = T.StructType(
 # --------------------------------------------------------------------------
 
 
-def _line_checks(line: Column) -> tuple[dict[str, Column], Column, Column]:
-    fields = X.log_fields(line)
-    user = X.strip_space(F.get(fields, 0))
-    movie = X.strip_space(F.get(fields, 1))
-    rating = X.strip_space(F.get(fields, 2))
-    epoch = X.strip_space(F.get(fields, 3))
+def _line_checks(line: Column) -> tuple[dict[str, Column], Column]:
+    text = X.strip_space(line)
+    user = X.field(text, 1)
+    movie = X.field(text, 2)
+    rating = X.field(text, 3)
+    epoch = X.field(text, 4)
     rating_value = rating.try_cast("int")
     epoch_value = epoch.try_cast("bigint")
     reason = (
         F.when(line.isNull(), F.lit("empty line"))
-        .when(F.size(fields) != 4, F.lit("not four fields"))
+        .when(X.field_count(text) != 4, F.lit("not four fields"))
         .when(F.length(user) == 0, F.lit("empty user"))
         .when(~X.digits(movie), F.lit("movie key is not digits"))
         .when(
@@ -99,12 +99,50 @@ def _line_checks(line: Column) -> tuple[dict[str, Column], Column, Column]:
         "rating": rating_value,
         "epoch": epoch_value,
     }
-    return parsed, reason, fields
+    return parsed, reason
+
+
+# A valid stripped log line: four ``::``-separated fields, the last three
+# digits with optional white space around them, the rating 0 to 10.  The user
+# field is the text before the first separator (so it never ends in ``:``);
+# that it is not blank is checked apart.
+_WS = "[ \\t\\n\\x0B\\f\\r]*"
+VALID_LINE_PATTERN = (
+    f"(?s)^(?:(?!::).)*(?<!:)::{_WS}[0-9]+{_WS}::{_WS}0*(?:[0-9]|10){_WS}::{_WS}[0-9]+{_WS}$"
+)
+
+
+def _valid_line(text: Column) -> Column:
+    epoch = X.field(text, 4)
+    return (
+        text.rlike(VALID_LINE_PATTERN)
+        & (F.length(X.field(text, 1)) > 0)
+        & (epoch.try_cast("bigint") <= F.lit(X.MAX_EPOCH_SECONDS))
+    )
+
+
+def valid_ratings(lines: DataFrame) -> DataFrame:
+    """Typed rating rows of the valid lines, one per line (repeats kept).
+
+    Equivalent to keeping the lines :func:`check_rating_lines` finds valid,
+    but tested with one precompiled pattern, so the fields are extracted only
+    for lines that pass.
+    """
+    text = X.strip_space(F.col("line"))
+    epoch = X.field(text, 4).try_cast("bigint")
+    return lines.where(_valid_line(text)).select(
+        X.field(text, 1).alias("user_id"),
+        F.concat(F.lit("tt"), X.field(text, 2)).alias("movie_id"),
+        X.field(text, 3).try_cast("int").alias("rating"),
+        F.timestamp_seconds(epoch).alias("rated_at"),
+        F.year(X.utc_date_of_epoch(epoch)).alias("rating_year"),
+        "arrived_at",
+    )
 
 
 def check_rating_lines(lines: DataFrame) -> DataFrame:
     """Every raw line with its parsed fields and ``reason`` (NULL when valid)."""
-    parsed, reason, _ = _line_checks(F.col("line"))
+    parsed, reason = _line_checks(F.col("line"))
     return lines.select(
         "line",
         "arrived_at",
@@ -134,9 +172,12 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     another second is another row.  ``rejects`` keeps the raw text, arrival
     time and reason of every invalid line.
     """
-    checked = check_rating_lines(lines)
-    ratings = typed_ratings(checked).select(*RATINGS_COLUMNS).dropDuplicates(RATING_KEY)
-    rejects = checked.where(F.col("reason").isNotNull()).select("line", "arrived_at", "reason")
+    ratings = valid_ratings(lines).select(*RATINGS_COLUMNS).dropDuplicates(RATING_KEY)
+    rejects = (
+        check_rating_lines(lines)
+        .where(F.col("reason").isNotNull())
+        .select("line", "arrived_at", "reason")
+    )
     return ratings, rejects
 
 
@@ -177,13 +218,15 @@ def latest_valid_payloads(checked: DataFrame) -> DataFrame:
     """The newest usable answer per film: ``(movie_id, fetched_at, j)``.
 
     Ties on fetch time are broken by the body text, so the choice is
-    deterministic.
+    deterministic.  Unusable answers are masked inside the aggregate rather
+    than filtered before it: a filter on fields of the parsed body would be
+    pushed below the projection and parse every body once per condition.
     """
-    valid = checked.where(F.col("reason").isNull())
-    newest = valid.groupBy(F.col("j.imdbID").alias("movie_id")).agg(
-        F.max(F.struct("fetched_at", "payload", "j")).alias("best")
+    usable = F.when(F.col("reason").isNull(), F.struct("fetched_at", "payload", "j"))
+    newest = checked.groupBy(F.col("j.imdbID").alias("movie_id")).agg(
+        F.max(usable).alias("best")
     )
-    return newest.select("movie_id", "best.fetched_at", "best.j")
+    return newest.where(F.col("best").isNotNull()).select("movie_id", "best.fetched_at", "best.j")
 
 
 def typed_catalog(latest: DataFrame) -> DataFrame:
@@ -235,11 +278,10 @@ def parse_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def valid_payload_ids(payloads: DataFrame) -> DataFrame:
     """Distinct film IDs that have at least one usable answer, dated or not."""
     checked = check_payloads(payloads)
-    return (
-        checked.where(F.col("reason").isNull())
-        .select(F.col("j.imdbID").alias("movie_id"))
-        .distinct()
+    per_id = checked.groupBy(F.col("j.imdbID").alias("movie_id")).agg(
+        F.bool_or(F.col("reason").isNull()).alias("usable")
     )
+    return per_id.where(F.col("usable")).select("movie_id")
 
 
 # --------------------------------------------------------------------------

@@ -3,12 +3,12 @@
 WITH
 line_parts AS (
   SELECT line, arrived_at, len(f) AS nf,
-         regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS u,
-         regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS m,
-         regexp_replace(f[3], '^\s+|\s+$', '', 'g') AS rt,
-         regexp_replace(f[4], '^\s+|\s+$', '', 'g') AS e
+         regexp_replace(f[1], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS u,
+         regexp_replace(f[2], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS m,
+         regexp_replace(f[3], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS rt,
+         regexp_replace(f[4], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS e
   FROM (SELECT line, arrived_at,
-               string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), '::') AS f
+               string_split(regexp_replace(line, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '::') AS f
         FROM rating_lines)
 ),
 line_checks AS (
@@ -53,25 +53,25 @@ newest_pay AS (
 ),
 known_pay AS (
   SELECT *,
-    CASE WHEN regexp_replace(genre_raw, '^\s+|\s+$', '', 'g') <> 'N/A' THEN genre_raw END AS genre_k,
-    CASE WHEN regexp_replace(country_raw, '^\s+|\s+$', '', 'g') <> 'N/A' THEN country_raw END AS country_k,
-    CASE WHEN regexp_replace(rating_raw, '^\s+|\s+$', '', 'g') <> 'N/A' THEN rating_raw END AS rating_k,
-    CASE WHEN regexp_replace(votes_raw, '^\s+|\s+$', '', 'g') <> 'N/A' THEN votes_raw END AS votes_k,
-    CASE WHEN regexp_replace(gross_raw, '^\s+|\s+$', '', 'g') <> 'N/A' THEN gross_raw END AS gross_k,
-    CASE WHEN regexp_replace(released_raw, '^\s+|\s+$', '', 'g') <> 'N/A' THEN released_raw END AS released_k,
-    regexp_replace(year_raw, '^\s+|\s+$', '', 'g') AS year_t
+    CASE WHEN regexp_replace(genre_raw, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> 'N/A' THEN genre_raw END AS genre_k,
+    CASE WHEN regexp_replace(country_raw, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> 'N/A' THEN country_raw END AS country_k,
+    CASE WHEN regexp_replace(rating_raw, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> 'N/A' THEN rating_raw END AS rating_k,
+    CASE WHEN regexp_replace(votes_raw, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> 'N/A' THEN votes_raw END AS votes_k,
+    CASE WHEN regexp_replace(gross_raw, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> 'N/A' THEN gross_raw END AS gross_k,
+    CASE WHEN regexp_replace(released_raw, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> 'N/A' THEN released_raw END AS released_k,
+    regexp_replace(year_raw, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS year_t
   FROM newest_pay
 ),
 c_all AS (
   SELECT imdb_id AS movie_id,
          title_raw AS title,
-         regexp_replace(split_part(genre_k, ',', 1), '^\s+|\s+$', '', 'g') AS genre,
-         TRY_CAST(regexp_replace(rating_k, '^\s+|\s+$', '', 'g') AS DECIMAL(3,1)) AS catalog_rating,
+         regexp_replace(split_part(genre_k, ',', 1), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS genre,
+         TRY_CAST(regexp_replace(rating_k, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS DECIMAL(3,1)) AS catalog_rating,
          CASE WHEN regexp_full_match(year_t, '[0-9]{4}') THEN CAST(year_t AS INTEGER) END AS movie_year,
-         regexp_replace(country_k, '^\s+|\s+$', '', 'g') AS country,
-         TRY_CAST(replace(regexp_replace(votes_k, '^\s+|\s+$', '', 'g'), ',', '') AS BIGINT) AS catalog_votes,
-         TRY_CAST(regexp_replace(regexp_replace(gross_k, '^\s+|\s+$', '', 'g'), '[$,]', '', 'g') AS DECIMAL(18,2)) AS box_office,
-         CAST(try_strptime(regexp_replace(released_k, '^\s+|\s+$', '', 'g'), '%d %b %Y') AS DATE) AS released_on,
+         regexp_replace(country_k, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS country,
+         TRY_CAST(replace(regexp_replace(votes_k, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), ',', '') AS BIGINT) AS catalog_votes,
+         TRY_CAST(regexp_replace(regexp_replace(gross_k, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '[$,]', '', 'g') AS DECIMAL(18,2)) AS box_office,
+         CAST(try_strptime(regexp_replace(released_k, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '%d %b %Y') AS DATE) AS released_on,
          fetched_at,
          genre_raw, country_raw, rating_raw, votes_raw, gross_raw
   FROM known_pay
@@ -95,6 +95,6 @@ l AS (
   FROM j WHERE movie_year >= 2013
 ),
 ids AS (
-  SELECT DISTINCT 'tt' || regexp_replace(movie_id, '^[\s'']+|[\s'']+$', '', 'g') AS movie_id
+  SELECT DISTINCT 'tt' || regexp_replace(movie_id, '^[ \t\n\x0B\f\r'']+|[ \t\n\x0B\f\r'']+$', '', 'g') AS movie_id
   FROM movie_list
 )

@@ -82,14 +82,14 @@ def start_rating_ingest(
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start the two ingest queries (ratings, quarantine) and return them."""
-    checked = ingest.check_rating_lines(lines)
     ratings = (
-        ingest.typed_ratings(checked)
+        ingest.valid_ratings(lines)
         .select(*ingest.RATINGS_COLUMNS)
         .dropDuplicates(ingest.RATING_KEY)
     )
     rejects = (
-        checked.where(F.col("reason").isNotNull())
+        ingest.check_rating_lines(lines)
+        .where(F.col("reason").isNotNull())
         .select("line", "arrived_at", "reason")
         .dropDuplicates(["line", "arrived_at"])
     )
@@ -172,7 +172,7 @@ def start_daily_genre_votes(
     lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Per UTC day of rating and genre: ratings that first arrived on time."""
-    typed = ingest.typed_ratings(ingest.check_rating_lines(lines))
+    typed = ingest.valid_ratings(lines)
     on_time = typed.where(
         F.col("arrived_at") <= F.col("rated_at") + F.expr(f"INTERVAL {lateness}")
     )

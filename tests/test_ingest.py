@@ -34,6 +34,10 @@ LINES = [
     ("10::12a45::7::1400000000", at(3)),
     ("", at(3)),
     ("user::movie::rating::time", at(3)),
+    ("11:::0012345::8::1400000000", at(3)),  # the movie field is ":0012345"
+    ("12::0012345::010::99999999999999999999", at(3)),  # epoch beyond a long
+    ("13::0012345::100::1400000000", at(3)),
+    ("1:x::0012345::007::1400000000", at(4)),  # a colon inside the user field
 ]
 
 
@@ -44,12 +48,21 @@ def test_rating_lines_are_validated_and_counted_once(spark):
     assert got == [
         ("1", "tt0012345", 6, 2014),
         ("1", "tt0012345", 8, 2014),
+        ("1:x", "tt0012345", 7, 2014),
         ("2", "tt0012345", 7, 2014),
         ("3", "tt0099999", 10, 2014),
     ]
-    assert rejects.count() == 10
+    assert rejects.count() == 13
     assert rejects.where(F.col("reason").isNull()).count() == 0
-    assert ratings.where(F.col("rated_at") == F.timestamp_seconds(F.lit(1400000000))).count() == 3
+    assert ratings.where(F.col("rated_at") == F.timestamp_seconds(F.lit(1400000000))).count() == 4
+    checked = ingest.check_rating_lines(lines)
+    valid_by_reason = sorted(
+        (r.user_id, r.movie_id, r.rating) for r in ingest.typed_ratings(checked).collect()
+    )
+    valid_fast = sorted(
+        (r.user_id, r.movie_id, r.rating) for r in ingest.valid_ratings(lines).collect()
+    )
+    assert valid_fast == valid_by_reason
 
 
 def payload(movie_id, released="05 Jun 2013", votes="1,234", extra=""):
