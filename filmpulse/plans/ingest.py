@@ -112,12 +112,31 @@ VALID_LINE_PATTERN = (
 )
 
 
+def _accepted_field(text: Column, n: int) -> Column:
+    """Field ``n`` (1 to 4) of a line the pattern accepted, white space stripped.
+
+    Such a line holds exactly three separators and none of them overlap, so
+    cutting at the separators with ``substring_index`` gives the same fields
+    as splitting, at a fraction of the cost.
+    """
+    sep = X.LOG_SEPARATOR
+    if n == 1:
+        part = F.substring_index(text, sep, 1)
+    elif n == 4:
+        part = F.substring_index(text, sep, -1)
+    else:
+        part = F.substring_index(F.substring_index(text, sep, n), sep, -1)
+    return X.strip_space(part)
+
+
 def _valid_line(text: Column) -> Column:
-    epoch = X.field(text, 4)
-    return (
+    """True for a stripped line that parses as a rating (never NULL)."""
+    epoch = _accepted_field(text, 4).try_cast("bigint")
+    return F.coalesce(
         text.rlike(VALID_LINE_PATTERN)
-        & (F.length(X.field(text, 1)) > 0)
-        & (epoch.try_cast("bigint") <= F.lit(X.MAX_EPOCH_SECONDS))
+        & (F.length(_accepted_field(text, 1)) > 0)
+        & (epoch <= F.lit(X.MAX_EPOCH_SECONDS)),
+        F.lit(False),
     )
 
 
@@ -129,17 +148,27 @@ def valid_ratings(lines: DataFrame) -> DataFrame:
     for lines that pass.
     """
     text = X.strip_space(F.col("line"))
-    epoch = X.field(text, 4).try_cast("bigint")
+    epoch = _accepted_field(text, 4).try_cast("bigint")
     return lines.where(_valid_line(text)).select(
-        X.field(text, 1).alias("user_id"),
-        F.concat(F.lit("tt"), X.field(text, 2)).alias("movie_id"),
-        X.field(text, 3).try_cast("int").alias("rating"),
+        _accepted_field(text, 1).alias("user_id"),
+        F.concat(F.lit("tt"), _accepted_field(text, 2)).alias("movie_id"),
+        _accepted_field(text, 3).try_cast("int").alias("rating"),
         F.timestamp_seconds(epoch).alias("rated_at"),
         F.year(X.utc_date_of_epoch(epoch)).alias("rating_year"),
         "arrived_at",
     )
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Invalid lines with their raw text, arrival time and the reason.
+
+    The cheap pattern test picks the invalid lines first, so the detailed
+    checks that name the reason run only on them.
+    """
+    invalid = lines.where(~_valid_line(X.strip_space(F.col("line"))))
+    return check_rating_lines(invalid).select("line", "arrived_at", "reason")
+
+
 def check_rating_lines(lines: DataFrame) -> DataFrame:
     """Every raw line with its parsed fields and ``reason`` (NULL when valid)."""
     parsed, reason = _line_checks(F.col("line"))
@@ -173,12 +202,7 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     time and reason of every invalid line.
     """
     ratings = valid_ratings(lines).select(*RATINGS_COLUMNS).dropDuplicates(RATING_KEY)
-    rejects = (
-        check_rating_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("line", "arrived_at", "reason")
-    )
-    return ratings, rejects
+    return ratings, rejected_lines(lines)
 
 
 # --------------------------------------------------------------------------

@@ -87,12 +87,7 @@ def start_rating_ingest(
         .select(*ingest.RATINGS_COLUMNS)
         .dropDuplicates(ingest.RATING_KEY)
     )
-    rejects = (
-        ingest.check_rating_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("line", "arrived_at", "reason")
-        .dropDuplicates(["line", "arrived_at"])
-    )
+    rejects = ingest.rejected_lines(lines).dropDuplicates(["line", "arrived_at"])
     q1 = _start(
         ratings.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/ratings")
