@@ -4,14 +4,21 @@ A window ``row_number() OVER (ORDER BY ...)`` with no partition key sends
 every row to a single task.  :func:`sequential_rank` numbers rows 1..n in a
 total order while keeping the work spread out:
 
-1. range-partition the rows on the order keys and sort each partition;
-2. checkpoint the result, so that the range bounds (chosen from a sample) and
-   the row placement are fixed and survive lost executors;
+1. write the input once as a table in the shared folder (:func:`pin`), so
+   that its rows and their order are fixed (upstream shuffles deliver rows in
+   no fixed order) and survive lost executors;
+2. range-partition the rows on the order keys and sort each partition; with a
+   fixed input the sampled range bounds, and so the placement, are the same
+   every time the plan runs;
 3. count the rows of each partition (one small row per partition reaches the
    driver) and turn the counts into starting offsets;
-4. number each partition's rows from its offset in a ``mapInPandas`` pass.
+4. number each partition's rows from its offset and the row position that
+   ``monotonically_increasing_id`` gives within the partition, all in the JVM.
 
 Every order must end in a unique key so that ties get different ranks.
+:func:`sequential_ranks` adds several ranks over one pinned table: the
+output of one numbering pass is itself fixed, so the next rank needs no new
+table.
 :func:`small_rank` is the plain window form, for inputs with a proven small
 size such as the result of ``limit(k)``.
 """
@@ -20,13 +27,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from filmpulse.workspace import ensure_checkpoint_dir
+from filmpulse.workspace import run_folder
 
 
 def order_columns(columns: Sequence[str], ascending: Sequence[bool]) -> list[Column]:
@@ -37,41 +41,80 @@ def order_columns(columns: Sequence[str], ascending: Sequence[bool]) -> list[Col
     ]
 
 
+# ``monotonically_increasing_id`` puts the partition index above this bit.
+_PARTITION_SHIFT = 33
+
+
+def _number(fixed: DataFrame, columns, ascending, name: str, partitions: int) -> DataFrame:
+    order = order_columns(columns, ascending)
+    ordered = fixed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    pid = F.spark_partition_id()
+    sizes = ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    counts = {row["pid"]: row["rows"] for row in sizes}
+    offsets: list = []
+    running = 0
+    for p in sorted(counts):
+        offsets += [F.lit(p), F.lit(running)]
+        running += counts[p]
+    # Rows keep their sorted order within a partition, where the generated id
+    # counts up from the partition's base; the offset map holds one entry per
+    # partition.
+    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _PARTITION_SHIFT)
+    start = F.create_map(*offsets)[pid] if offsets else F.lit(0)
+    return ordered.withColumn(name, (start + position + F.lit(1)).cast("int"))
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a table in the shared run folder and read it back.
+
+    The written table has fixed rows and a fixed order, cuts the lineage and
+    survives lost executors; unlike ``checkpoint()`` it computes its input
+    only once.
+    """
+    path = run_folder(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+# Up to this many rows a rank is one window sort in one task; above it the
+# rows are numbered across range partitions.
+SINGLE_TASK_RANK_ROWS = 2_000_000
+
+
+def sequential_ranks(
+    df: DataFrame,
+    ranks: Sequence[tuple[str, Sequence[str], Sequence[bool]]],
+    partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_RANK_ROWS,
+) -> DataFrame:
+    """Add one 1..n rank column per ``(name, columns, ascending)`` entry.
+
+    The input is checkpointed and counted first.  A table of at most
+    ``single_task_rows`` rows is ranked with a plain window, which is cheaper
+    at that size; a larger one is numbered across range partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = pin(df)
+    small = out.count() <= single_task_rows
+    for name, columns, ascending in ranks:
+        if small:
+            out = small_rank(out, columns, ascending, name)
+        else:
+            out = _number(out, columns, ascending, name, n)
+    return out
+
+
 def sequential_rank(
     df: DataFrame,
     columns: Sequence[str],
     ascending: Sequence[bool],
     name: str = "rank",
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_RANK_ROWS,
 ) -> DataFrame:
     """Add ``name`` = 1..n following the order, with no two rows sharing a rank."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = order_columns(columns, ascending)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    sizes = (
-        ordered.groupBy(F.spark_partition_id().alias("pid"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .collect()
-    )
-    counts = {row["pid"]: row["rows"] for row in sizes}
-    offsets: dict[int, int] = {}
-    running = 0
-    for pid in sorted(counts):
-        offsets[pid] = running
-        running += counts[pid]
-
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.IntegerType(), False)])
-
-    def number(batches):
-        start = offsets.get(TaskContext.get().partitionId(), 0)
-        for pdf in batches:
-            pdf[name] = np.arange(start + 1, start + 1 + len(pdf), dtype=np.int32)
-            start += len(pdf)
-            yield pdf
-
-    return ordered.mapInPandas(number, schema)
+    return sequential_ranks(df, [(name, columns, ascending)], partitions, single_task_rows)
 
 
 def small_rank(
@@ -79,4 +122,4 @@ def small_rank(
 ) -> DataFrame:
     """``row_number`` over the whole input; only for inputs with a proven small size."""
     window = Window.orderBy(*order_columns(columns, ascending))
-    return df.withColumn(name, F.row_number().over(window))
+    return df.withColumn(name, F.row_number().over(window).cast("int"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmpulse.functions import columns as X
-from filmpulse.operators.ranking import sequential_rank
+from filmpulse.operators.ranking import sequential_ranks
 from filmpulse.operators.smoothing import local_regression, robust_local_line
 from filmpulse.operators.stats import linear_fit
 from filmpulse.plans.tables import StudyTables, votes_and_mean
@@ -97,8 +97,13 @@ def box_office_rank_series(t: StudyTables) -> DataFrame:
     films = box_office_film_measures(t).select(
         "movie_id", "votes", "avg_rating", F.col("box_office").cast("double").alias("gross")
     )
-    ranked = sequential_rank(films, ["votes", "movie_id"], [False, True], "vote_rank")
-    ranked = sequential_rank(ranked, ["avg_rating", "movie_id"], [False, True], "rating_rank")
+    ranked = sequential_ranks(
+        films,
+        [
+            ("vote_rank", ["votes", "movie_id"], [False, True]),
+            ("rating_rank", ["avg_rating", "movie_id"], [False, True]),
+        ],
+    )
     return ranked.select("movie_id", "votes", "avg_rating", "gross", "vote_rank", "rating_rank")
 
 

@@ -140,6 +140,12 @@ def _valid_line(text: Column) -> Column:
     )
 
 
+def valid_line(line: Column | str) -> Column:
+    """True for a raw log line that parses as a rating, False otherwise."""
+    c = F.col(line) if isinstance(line, str) else line
+    return _valid_line(X.strip_space(c))
+
+
 def valid_ratings(lines: DataFrame) -> DataFrame:
     """Typed rating rows of the valid lines, one per line (repeats kept).
 
