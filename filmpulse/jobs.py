@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmpulse.plans import (
+    activity,
     ages,
     box_office,
     catalog_store,
@@ -130,6 +131,14 @@ def user_rating_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.user_rating_frequency(_tables(spark, data_dir))
 
 
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rating_revisions(_tables(spark, data_dir))
+
+
+def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.arrival_lateness_profile(_tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Coverage and genres
 # ---------------------------------------------------------------------------
@@ -427,6 +436,8 @@ STUDY_RESULTS = {
     "preview_effect": release_lag.preview_effect,
     "lag_histogram": release_lag.lag_histogram,
     "top_title_series": release_lag.top_title_series,
+    "rating_revisions": activity.rating_revisions,
+    "arrival_lateness_profile": activity.arrival_lateness_profile,
 }
 
 

@@ -13,8 +13,9 @@ Design notes for large inputs:
   balanced even under heavy skew, and map-side partial aggregation removes
   repeats before they cross the network.
 * The catalog keeps the newest valid answer per film with a grouped ``max`` of
-  a struct ordered by fetch time, which is deterministic on ties and combines
-  map-side; a film is requested only a few times, so groups stay small.
+  a struct ordered by fetch time and requested ID, which is deterministic on
+  ties and combines map-side; a film is requested only a few times, so groups
+  stay small.
 """
 
 from __future__ import annotations
@@ -247,12 +248,14 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 def latest_valid_payloads(checked: DataFrame) -> DataFrame:
     """The newest usable answer per film: ``(movie_id, fetched_at, j)``.
 
-    Ties on fetch time are broken by the body text, so the choice is
-    deterministic.  Unusable answers are masked inside the aggregate rather
-    than filtered before it: a filter on fields of the parsed body would be
-    pushed below the projection and parse every body once per condition.
+    Ties on fetch time are broken by the requested ID; rows equal in both are
+    copies of one answer, so the choice is deterministic without carrying the
+    body text through the shuffle.  Unusable answers are masked inside the
+    aggregate rather than filtered before it: a filter on fields of the
+    parsed body would be pushed below the projection and parse every body
+    once per condition.
     """
-    usable = F.when(F.col("reason").isNull(), F.struct("fetched_at", "payload", "j"))
+    usable = F.when(F.col("reason").isNull(), F.struct("fetched_at", "requested_id", "j"))
     newest = checked.groupBy(F.col("j.imdbID").alias("movie_id")).agg(
         F.max(usable).alias("best")
     )

@@ -47,7 +47,7 @@ valid_pay AS (
 ),
 newest_pay AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY fetched_at DESC, payload DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY fetched_at DESC, requested_id DESC) AS rn
     FROM valid_pay)
   WHERE rn = 1
 ),

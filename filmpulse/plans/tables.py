@@ -163,6 +163,19 @@ class StudyTables:
             *LAG_FACT_COLUMNS
         )
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name the working tables for SQL: ``ratings``, ``catalog``,
+        ``joined`` and ``lag_facts`` (each with ``prefix``); returns the names."""
+        views = {
+            "ratings": self.ratings,
+            "catalog": self.catalog,
+            "joined": self.joined,
+            "lag_facts": self.lag_facts,
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{name}" for name in views]
+
     # per-film partial aggregates --------------------------------------------
 
     def film_totals(self, *keys: str) -> DataFrame:

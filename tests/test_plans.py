@@ -20,9 +20,17 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     df = genres.social_genre_profile(StudyTables(spark, small_dir))
     text = plan_text(df)
     assert "ReadSchema: struct<line:string>" in text
-    assert "ReadSchema: struct<fetched_at:timestamp,payload:string>" in text
+    assert "ReadSchema: struct<requested_id:string,fetched_at:timestamp,payload:string>" in text
 
 
 def test_top_k_is_a_distributed_take_ordered(spark, small_dir):
     df = release_lag.top_action_title_lag_cells(StudyTables(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_text(df)
+
+
+def test_ratings_are_reduced_per_film_before_the_catalog_join(spark, small_dir):
+    text = plan_text(genres.social_genre_profile(StudyTables(spark, small_dir)))
+    join_at = text.find("Join")
+    assert join_at > 0
+    # Below the join (later in the printed tree) the rating side is already aggregated.
+    assert "HashAggregate" in text[join_at:]

@@ -73,3 +73,13 @@ def test_frequent_films_hold_one_percent(spark, odd_dir):
     got = {r.movie_id: r.est_votes for r in sketches.frequent_films_approx(t).collect()}
     assert set(got) == {m for m, c in counts.items() if c >= 0.01 * n}
     assert all(abs(got[m] - counts[m]) <= 0.001 * n for m in got)
+
+
+def test_working_tables_can_be_queried_in_sql(spark, small_dir):
+    t = StudyTables(spark, small_dir)
+    names = t.register_views(prefix="study_")
+    assert names == ["study_ratings", "study_catalog", "study_joined", "study_lag_facts"]
+    by_sql = spark.sql(
+        "SELECT genre, count(*) AS votes, avg(rating) AS avg_rating FROM study_joined GROUP BY genre"
+    )
+    assert rows_of(by_sql) == rows_of(genres.social_genre_measures(t))
