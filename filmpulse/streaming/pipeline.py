@@ -17,7 +17,10 @@ The pipeline has two layers:
    mode.  Each micro-batch appends the changed groups, tagged with the batch
    id, to a changelog table; :func:`current_result` reads the newest row per
    key.  A replayed batch appends the same rows again, which the view
-   ignores, so no output is ever rewritten or deleted.
+   ignores, so no output is ever rewritten or deleted.  The aggregation state
+   is one row per group (genres, lags, or a week of days per genre), so it
+   stays small however large the log grows; :func:`compact_changelog` keeps
+   the changelog small for long-running streams.
 
    The daily per-genre counts read the raw lines instead, because lateness is
    judged by arrival time: a rating counts only when some line carrying it
@@ -190,6 +193,23 @@ def current_result(spark: SparkSession, changelog: str, keys: Sequence[str]) ->
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_changelog(
+    spark: SparkSession, changelog: str, keys: Sequence[str], target: str
+) -> DataFrame:
+    """Write the newest row per key of ``changelog`` to ``target`` and return it.
+
+    A long-running stream appends one row per changed group per batch; a
+    compacted copy keeps reads of the current result small.  Its rows carry
+    the newest ``batch_id`` of each key, so new batches can keep appending to
+    a changelog that starts from the compacted copy.
+    """
+    log = spark.read.parquet(changelog)
+    values = [c for c in log.columns if c not in keys]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def genre_profile_view(spark: SparkSession, changelog: str) -> DataFrame:
     """``(genre, votes, avg_rating)`` from the genre profile changelog."""
     cur = current_result(spark, changelog, ["genre"])

@@ -94,3 +94,16 @@ def test_streams_reach_the_batch_results_across_restarts(spark):
     day0 = datetime.date(2014, 5, 13)
     assert daily == {(day0, "Sci-Fi"): 2, (day0 + datetime.timedelta(days=1), "Drama"): 1}
     assert got.where(F.col("user_id") == "5").count() == 1
+
+
+def test_compacted_changelog_keeps_the_newest_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    log = f"{root}/changelog"
+    # Made-up changelog rows of three batches for two keys.
+    rows = [("a", 1, 0), ("b", 5, 0), ("a", 2, 1), ("a", 3, 2)]
+    spark.createDataFrame(rows, "genre string, votes long, batch_id long").write.parquet(log)
+    compact = pipeline.compact_changelog(spark, log, ["genre"], f"{root}/compact")
+    assert sorted((r.genre, r.votes, r.batch_id) for r in compact.collect()) == [("a", 3, 2), ("b", 5, 0)]
+    assert sorted(pipeline.current_result(spark, log, ["genre"]).collect()) == sorted(
+        compact.drop("batch_id").collect()
+    )
