@@ -22,6 +22,6 @@ def query_sql(name: str) -> str:
 
 
 def all_queries() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
+    """Every query that has DuckDB SQL, by name."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PRELUDE)
     return {name: query_sql(name) for name in names}

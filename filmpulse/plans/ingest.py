@@ -328,5 +328,5 @@ def canonical_ids(id_list: DataFrame) -> DataFrame:
 
 
 def pending_ids(id_list: DataFrame, payloads: DataFrame) -> DataFrame:
-    """IDs of the list that no usable answer covers yet, for the next fetch round."""
+    """IDs of the list that no usable answer covers yet, to be fetched next."""
     return canonical_ids(id_list).join(valid_payload_ids(payloads), "movie_id", "left_anti")
