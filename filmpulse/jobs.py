@@ -450,6 +450,7 @@ def study_run_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog_store.write_keyed(parsed.catalog_with_raw, f"{out}/catalog")
     stored = StudyTables(
         spark,
+        data_dir,
         ratings=spark.read.parquet(f"{out}/ratings").select(*ingest.RATINGS_COLUMNS),
         catalog=spark.read.parquet(f"{out}/catalog"),
     )
