@@ -34,3 +34,34 @@ def test_ratings_are_reduced_per_film_before_the_catalog_join(spark, small_dir):
     assert join_at > 0
     # Below the join (later in the printed tree) the rating side is already aggregated.
     assert "HashAggregate" in text[join_at:]
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def test_relational_queries_run_no_python(spark, small_dir):
+    from filmpulse.plans import activity, ages, box_office, countries, overview, sketches
+
+    t = StudyTables(spark, small_dir)
+    plans = [
+        genres.catalog_genre_profile(t),
+        genres.compare_platforms(t),
+        ages.genre_by_rating_year(t),
+        ages.genre_rating_trend(t),
+        countries.social_country_share(t),
+        countries.compat_single_country_rating(t),
+        box_office.box_office_rank_series(t),
+        box_office.box_office_linear_fit(t),
+        box_office.box_office_loess_by_rank(t),
+        release_lag.genre_lag_curve(t),
+        release_lag.preview_effect(t),
+        release_lag.top_title_series(t),
+        sketches.approx_distinct_raters_by_genre(t),
+        sketches.approx_lag_quantiles_by_genre(t),
+        overview.ingest_quality_report(t),
+        activity.rating_revisions(t),
+        activity.arrival_lateness_profile(t),
+    ]
+    for df in plans:
+        text = plan_text(df)
+        assert not any(node in text for node in PYTHON_NODES), text[:400]
