@@ -32,7 +32,8 @@ The pipeline has two layers:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,35 @@ def ratings_table_stream(spark: SparkSession, table: str) -> DataFrame:
     return spark.readStream.schema(RATINGS_SCHEMA).parquet(table)
 
 
-def _start(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Run a query start with ``n`` shuffle partitions.
+
+    A streaming query copies the session settings when it starts, and its
+    stateful operators keep that partition count for the life of their
+    checkpoint, so the setting only needs to hold during ``start()``.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def _start(
+    writer,
+    spark: SparkSession,
+    trigger: dict | None,
+    path: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(path) if path else writer.start()
+    with _state_partitions(spark, state_partitions):
+        return writer.start(path) if path else writer.start()
 
 
 def start_rating_ingest(
@@ -83,8 +110,15 @@ def start_rating_ingest(
     quarantine: str,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the two ingest queries (ratings, quarantine) and return them."""
+    """Start the two ingest queries (ratings, quarantine) and return them.
+
+    ``state_partitions`` sets the number of de-duplication state partitions
+    (default: the session's shuffle partitions); it is fixed at the first
+    start of a checkpoint.
+    """
+    spark = lines.sparkSession
     ratings = (
         ingest.valid_ratings(lines)
         .select(*ingest.RATINGS_COLUMNS)
@@ -96,15 +130,19 @@ def start_rating_ingest(
         .option("checkpointLocation", f"{checkpoint}/ratings")
         .partitionBy("rating_year")
         .outputMode("append"),
+        spark,
         trigger,
         table,
+        state_partitions,
     )
     q2 = _start(
         rejects.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .outputMode("append"),
+        spark,
         trigger,
         quarantine,
+        state_partitions,
     )
     return [q1, q2]
 
@@ -119,13 +157,20 @@ def _changelog_sink(path: str):
 
 
 def _start_changelog(
-    df: DataFrame, changelog: str, checkpoint: str, trigger: dict | None
+    df: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    trigger: dict | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     return _start(
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_changelog_sink(changelog)),
+        df.sparkSession,
         trigger,
+        None,
+        state_partitions,
     )
 
 
@@ -135,13 +180,14 @@ def start_genre_profile(
     changelog: str,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``(genre, votes, rating_sum)`` current from the ratings stream."""
     joined = ratings.join(catalog.select("movie_id", "genre"), "movie_id", "inner")
     per_genre = joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("votes"), F.sum("rating").alias("rating_sum")
     )
-    return _start_changelog(per_genre, changelog, checkpoint, trigger)
+    return _start_changelog(per_genre, changelog, checkpoint, trigger, state_partitions)
 
 
 def start_lag_attention(
@@ -151,6 +197,7 @@ def start_lag_attention(
     checkpoint: str,
     trigger: dict | None = None,
     min_year: int = RECENT_FROM_YEAR,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``(lag_days, votes)`` for recent films current from the ratings stream."""
     recent = catalog.where(F.col("movie_year") >= F.lit(min_year)).select("movie_id", "released_on")
@@ -158,7 +205,7 @@ def start_lag_attention(
         X.lag_days("rated_at", "released_on").alias("lag_days")
     )
     per_lag = facts.groupBy("lag_days").agg(F.count(F.lit(1)).alias("votes"))
-    return _start_changelog(per_lag, changelog, checkpoint, trigger)
+    return _start_changelog(per_lag, changelog, checkpoint, trigger, state_partitions)
 
 
 def start_daily_genre_votes(
@@ -168,6 +215,7 @@ def start_daily_genre_votes(
     checkpoint: str,
     trigger: dict | None = None,
     lateness: str = LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per UTC day of rating and genre: ratings that first arrived on time."""
     typed = ingest.valid_ratings(lines)
@@ -182,7 +230,7 @@ def start_daily_genre_votes(
     cells = per_day.select(
         X.utc_date("window.start").alias("day"), "genre", "votes", "rating_sum"
     )
-    return _start_changelog(cells, changelog, checkpoint, trigger)
+    return _start_changelog(cells, changelog, checkpoint, trigger, state_partitions)
 
 
 def current_result(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
