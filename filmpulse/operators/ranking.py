@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmpulse.workspace import run_folder
+from filmpulse.workspace import pin
 
 
 def order_columns(columns: Sequence[str], ascending: Sequence[bool]) -> list[Column]:
@@ -64,18 +64,6 @@ def _number(fixed: DataFrame, columns, ascending, name: str, partitions: int) ->
     return ordered.withColumn(name, (start + position + F.lit(1)).cast("int"))
 
 
-def pin(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a table in the shared run folder and read it back.
-
-    The written table has fixed rows and a fixed order, cuts the lineage and
-    survives lost executors; unlike ``checkpoint()`` it computes its input
-    only once.
-    """
-    path = run_folder(df.sparkSession, "pinned")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # Up to this many rows a rank is one window sort in one task; above it the
 # rows are numbered across range partitions.
 SINGLE_TASK_RANK_ROWS = 2_000_000

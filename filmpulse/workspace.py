@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,3 +27,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job called ``name``."""
     return f"{shared_root(spark)}/filmpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df: DataFrame, name: str = "pinned") -> DataFrame:
+    """Write ``df`` once as a table in a fresh run folder and read it back.
+
+    The written table has fixed rows, cuts the lineage and survives lost
+    executors; unlike ``checkpoint()`` it computes its input only once.  It is
+    read with the schema of ``df``, so an empty table works too.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
