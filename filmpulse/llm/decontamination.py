@@ -6,14 +6,22 @@ say which positions count (1) and which are ignored (0), so a substitution at an
 ignored position does not hide the match.
 
 1. Hash every window of every benchmark item and of every document, per mask.
-2. Join the hashes.  The benchmark side is broadcast only after its rows have
-   been counted; above ``BROADCAST_ROWS`` the same join is shuffled.
-3. Around each hit, lay item and document over each other, compare word by word
+   Documents are cut into short stretches for that, each with the words around it.
+2. Join the hashes.  The benchmark side is broadcast in blocks of at most
+   ``BLOCK_SEEDS`` rows, counted beforehand; a benchmark of any size takes as
+   many passes as it has blocks.
+3. Lay item and document over each other around each hit, compare word by word,
    and keep the hit if enough words agree.
+
+The words around a hit travel with it, so documents are read once per block and
+no text is ever shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +35,12 @@ MASKS = ("1101110111", "1110101011")
 AROUND = 5
 MIN_AGREEMENT = 0.8
 
-#: A seed row takes some 50 bytes, so at most about 100 MB are broadcast.
-BROADCAST_ROWS = 2_000_000
+#: Benchmark seeds per broadcast: with the words around them some 250 bytes each,
+#: 50 MB in all.
+BLOCK_SEEDS = 200_000
+
+#: Windows that share one stretch of a document.
+STRETCH = 16
 
 
 def _words(text: Column) -> Column:
@@ -36,28 +48,45 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(F.lower(text), F.lit(WHITESPACE)), f"[{WHITESPACE}]+", -1)
 
 
-def _seeds(words: Column, masks: tuple[str, ...]) -> Column:
-    """One struct of window start and hash per window and mask; empty for short texts."""
-    span = len(masks[0])
+def _seed_rows(rows: DataFrame, masks: tuple[str, ...], around: int) -> DataFrame:
+    """Explode ``words`` into one row per window and mask.
 
-    def at(start: Column) -> Column:
-        return F.array(
-            *(
-                F.xxhash64(F.lit(mask), *(F.get(words, start + i) for i, bit in enumerate(mask) if bit == "1"))
-                for mask in masks
-            )
+    Added to the key columns: ``start`` (the window's first word), ``seed``, and
+    ``near``, the words of a stretch that holds the window and ``around`` words
+    on both sides, beginning at word ``near_start``.
+    """
+    keys = [c for c in rows.columns if c != "words"]
+    span = len(masks[0])
+    last = F.size("words") - span
+
+    def word(place: Column) -> Column:
+        return F.get("words", place)
+
+    def stretch(first: Column) -> Column:
+        near_start = F.greatest(first - around, F.lit(0))
+        return F.struct(
+            first.alias("first"),
+            F.least(first + STRETCH - 1, last).alias("final"),
+            near_start.alias("near_start"),
+            # Word by word: inside a lambda, slice() copies the whole array first.
+            F.transform(F.sequence(near_start, F.least(first + STRETCH - 2 + span + around, F.size("words") - 1)), word).alias("near"),
         )
 
-    starts = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span))
-    return F.transform(starts, at)
-
+    def hashes(start: Column) -> Column:
+        words = (F.get("near", start - F.col("near_start") + i) for i in range(span))
+        window = list(words)
+        return F.struct(
+            start.alias("start"),
+            F.array(*(F.xxhash64(F.lit(m), *(w for w, bit in zip(window, m) if bit == "1")) for m in masks)).alias("seeds"),
+        )
 
-def _seed_rows(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Explode ``words`` into (key columns, start, seed)."""
-    keys = [c for c in rows.columns if c != "words"]
     return (
-        rows.select(*keys, F.posexplode(_seeds(F.col("words"), masks)).alias("start", "hashes"))
-        .select(*keys, "start", F.explode("hashes").alias("seed"))
+        rows.where(last >= 0)
+        # Cut before exploding, so that no row carries the whole text.
+        .select(*keys, F.explode(F.transform(F.sequence(F.lit(0), last, F.lit(STRETCH)), stretch)).alias("stretch"))
+        .select(*keys, "stretch.*")
+        .select(*keys, "near", "near_start", F.explode(F.transform(F.sequence("first", "final"), hashes)).alias("window"))
+        .select(*keys, "near", "near_start", "window.start", F.explode("window.seeds").alias("seed"))
     )
 
 
@@ -67,7 +96,7 @@ def find_benchmark_passages(
     masks: tuple[str, ...] = MASKS,
     around: int = AROUND,
     min_agreement: float = MIN_AGREEMENT,
-    broadcast_rows: int = BROADCAST_ROWS,
+    block_seeds: int = BLOCK_SEEDS,
 ) -> DataFrame:
     """Return ``doc_id``, ``item_id``, ``n_words`` and ``agreement`` per document and item that overlap.
 
@@ -75,49 +104,41 @@ def find_benchmark_passages(
     and the share of them that agree.
 
     * Texts and items shorter than a mask (ten words), NULL or empty have no passages.
-    * Rows with a NULL ``doc_id`` are searched too and reported under NULL.
+    * Rows with a NULL ``doc_id`` are searched too and reported under NULL, as are items without an id.
     * Repeated rows of either table give one result row.
     * Other columns are ignored; an empty table on either side gives an empty result.
     """
-    span = len(masks[0])
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_version"), _words(F.col("text")).alias("words"))
-    # Windows of one item that hash alike need one row: their neighbours tell them apart.
-    seeds = pin(
-        _seed_rows(items, masks).groupBy("item_id", "item_version", "seed").agg(F.min("start").alias("item_start")),
-        "benchmark-seeds",
-    )
-    if seeds.count() <= broadcast_rows:
-        seeds = F.broadcast(seeds)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
-    hits = pin(
-        _seed_rows(texts, masks)
-        .join(seeds, "seed")
-        .select(
-            F.col("doc_id").alias("id"),
-            F.col("version").alias("text_version"),
-            F.struct("item_id", "item_version").alias("item"),
-            "start",
-            "item_start",
-        )
-        .distinct(),
-        "benchmark-hits",
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
+    seeds = pin(_seed_rows(items, masks, around).withColumn("draw", F.xxhash64("item_id", "near")), "benchmark-seeds")
+    blocks = max(1, math.ceil(seeds.count() / block_seeds))
+    theirs = seeds.select(
+        "item_id",
+        "seed",
+        F.pmod("draw", F.lit(blocks)).alias("block"),
+        F.col("start").alias("item_start"),
+        F.col("near").alias("item_near"),
+        F.col("near_start").alias("item_near_start"),
     )
-    passages = hits.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_version") == F.col("version"))).join(
-        items.select(F.struct("item_id", "item_version").alias("same_item"), F.col("words").alias("item_words")),
-        F.col("item") == F.col("same_item"),
+    texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    hits = reduce(
+        DataFrame.union,
+        (
+            _seed_rows(texts, masks, around).join(F.broadcast(theirs.where(F.col("block") == b).drop("block")), "seed")
+            for b in range(blocks)
+        ),
     )
     # Both sides from ``around`` words before the hit to ``around`` after it, cut where either text ends.
     before = F.least("start", "item_start", F.lit(around))
-    length = before + span + around
-    mine = F.slice("words", F.col("start") - before + 1, length)
-    theirs = F.slice("item_words", F.col("item_start") - before + 1, length)
+    length = before + len(masks[0]) + around
+    mine = F.slice("near", F.col("start") - before - F.col("near_start") + 1, length)
+    theirs = F.slice("item_near", F.col("item_start") - before - F.col("item_near_start") + 1, length)
     n = F.least(F.size("mine"), F.size("theirs"))
     same = F.size(F.filter(F.zip_with("mine", "theirs", lambda a, b: a == b), lambda x: x))
     return (
-        passages.select("doc_id", "item.item_id", mine.alias("mine"), theirs.alias("theirs"))
+        hits.select("doc_id", "item_id", mine.alias("mine"), theirs.alias("theirs"))
         .select("doc_id", "item_id", n.alias("n_words"), (same / n).alias("agreement"))
         .where(F.col("agreement") >= min_agreement)
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("agreement", "n_words")).alias("best"))
-        .select("doc_id", "item_id", F.col("best.n_words").alias("n_words"), F.col("best.agreement").alias("agreement"))
+        .agg(F.max("agreement").alias("agreement"), F.max_by("n_words", "agreement").alias("n_words"))
+        .select("doc_id", "item_id", "n_words", "agreement")
     )

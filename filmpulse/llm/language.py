@@ -169,13 +169,12 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     hash, SAMPLE_TEXT_LETTERS characters of each; rows without text or language
     teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("draw", "text")
     rows = (
-        labelled.select("lang", "text")
-        .where("lang is not null and text is not null")
+        labelled.where("lang is not null and text is not null")
+        .select("lang", F.left("text", F.lit(SAMPLE_TEXT_LETTERS)).alias("text"), F.xxhash64("text").alias("draw"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_TEXTS)
-        .select("lang", F.left("text", F.lit(SAMPLE_TEXT_LETTERS)).alias("text"))
         .groupBy("lang")
         .agg(F.concat_ws("\\n", F.sort_array(F.collect_list("text"))).alias("text"))
         .collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from llm_text import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -12,11 +13,6 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["id", "version", "key", "lines", "block", "pattern", "seed", "words", "lane", "part", "start", "doc"]
 
 
-def prose(rng: random.Random, n_words: int, letters: str = "abcdeiou") -> str:
-    """Made-up words, so that two texts share nothing by chance."""
-    return " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(n_words))
-
-
 @pytest.fixture(scope="session")
 def rng():
     return random.Random(7)
