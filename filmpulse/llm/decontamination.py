@@ -72,21 +72,22 @@ def _seed_rows(rows: DataFrame, masks: tuple[str, ...], around: int) -> DataFram
             F.transform(F.sequence(near_start, F.least(first + STRETCH - 2 + span + around, F.size("words") - 1)), word).alias("near"),
         )
 
-    def hashes(start: Column) -> Column:
-        words = (F.get("near", start - F.col("near_start") + i) for i in range(span))
-        window = list(words)
-        return F.struct(
-            start.alias("start"),
-            F.array(*(F.xxhash64(F.lit(m), *(w for w, bit in zip(window, m) if bit == "1")) for m in masks)).alias("seeds"),
+    def seeds(start: Column) -> Column:
+        window = [F.get("near", start - F.col("near_start") + i) for i in range(span)]
+        return F.array(
+            *(
+                F.struct(start.alias("start"), F.xxhash64(F.lit(m), *(w for w, bit in zip(window, m) if bit == "1")).alias("seed"))
+                for m in masks
+            )
         )
 
+    # Cut before exploding, so that no row carries the whole text; a short text gives NULL and no row.
+    firsts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(STRETCH)))
     return (
-        rows.where(last >= 0)
-        # Cut before exploding, so that no row carries the whole text.
-        .select(*keys, F.explode(F.transform(F.sequence(F.lit(0), last, F.lit(STRETCH)), stretch)).alias("stretch"))
+        rows.select(*keys, F.explode(F.transform(firsts, stretch)).alias("stretch"))
         .select(*keys, "stretch.*")
-        .select(*keys, "near", "near_start", F.explode(F.transform(F.sequence("first", "final"), hashes)).alias("window"))
-        .select(*keys, "near", "near_start", "window.start", F.explode("window.seeds").alias("seed"))
+        .select(*keys, "near", "near_start", F.explode(F.flatten(F.transform(F.sequence("first", "final"), seeds))).alias("window"))
+        .select(*keys, "near", "near_start", "window.*")
     )
 
 

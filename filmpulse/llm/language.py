@@ -111,7 +111,7 @@ class LanguageModel:
         """Phrases (stretch, language) that each row of ``stretches`` needs."""
         n = len(self.starts)
         start = np.tile(self.starts, len(stretches))
-        state, count = start.copy(), np.ones(len(start), np.int64)
+        state, count = start.copy(), np.zeros(len(start), np.int64)
         flat = self.table.reshape(-1)
         order = np.argsort(-lengths, kind="stable")  # longest first: the rows still going on are a prefix
         left = np.searchsorted(-lengths[order], -np.arange(stretches.shape[1]), side="left")
@@ -122,7 +122,7 @@ class LanguageModel:
             code = np.repeat(stretches[order[: left[step]], step], n).astype(np.int64)
             to = flat[state[:live] * ALPHABET + code].astype(np.int64)
             cut = to == 0
-            count[:live] += cut
+            count[:live] += cut | (state[:live] == start[:live])  # an unknown letter is a phrase of its own
             again = flat[start[:live][cut] * ALPHABET + code[cut]]
             to[cut] = np.where(again > 0, again, start[:live][cut])
             state[:live] = to
