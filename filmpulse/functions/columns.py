@@ -17,8 +17,8 @@ MISSING = "N/A"
 # Pattern of a release date such as "05 Jun 2013" (English month abbreviations).
 RELEASE_DATE_PATTERN = "d MMM yyyy"
 
-# Largest epoch second accepted in the rating log (9999-12-31 23:59:59 UTC).
-MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second that a timestamp in microseconds can hold.
+MAX_EPOCH_SECONDS = 9223372036854
 
 SECONDS_PER_DAY = 86400
 

@@ -29,7 +29,7 @@ from filmpulse.plans import (
 from filmpulse.plans.tables import StudyTables
 from filmpulse.sources import lines as text_lines
 from filmpulse.sources import tsv
-from filmpulse.workspace import run_folder
+from filmpulse.workspace import pin, run_folder
 
 # Fetches from this instant on (2018-01-01 00:00 UTC, in epoch seconds) form
 # the refetch batch of the catalog merge.
@@ -41,10 +41,10 @@ def _tables(spark: SparkSession, data_dir: str) -> StudyTables:
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a headerless TSV result and return it read back."""
-    path = f"{run_folder(spark, name)}/{name}"
-    tsv.write_tsv(df, path)
-    return tsv.read_tsv(spark, path, df.schema)
+    """Compute ``df`` once, publish it as headerless TSV and return the computed rows."""
+    stored = pin(df, name)
+    tsv.write_tsv(stored, f"{run_folder(spark, name)}/{name}")
+    return stored
 
 
 # ---------------------------------------------------------------------------
@@ -63,7 +63,7 @@ def parse_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.partitionBy("rating_year")
         .parquet(f"{out}/ratings")
     )
-    return spark.read.parquet(f"{out}/ratings").select(*ingest.RATINGS_COLUMNS)
+    return spark.read.schema(t.ratings.schema).parquet(f"{out}/ratings").select(*ingest.RATINGS_COLUMNS)
 
 
 def parse_catalog_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,18 @@ A window ``row_number() OVER (ORDER BY ...)`` with no partition key sends
 every row to a single task.  :func:`sequential_rank` numbers rows 1..n in a
 total order while keeping the work spread out:
 
-1. write the input once as a table in the shared folder (:func:`pin`), so
-   that its rows and their order are fixed (upstream shuffles deliver rows in
-   no fixed order) and survive lost executors;
-2. range-partition the rows on the order keys and sort each partition; with a
-   fixed input the sampled range bounds, and so the placement, are the same
-   every time the plan runs;
-3. count the rows of each partition (one small row per partition reaches the
-   driver) and turn the counts into starting offsets;
-4. number each partition's rows from its offset and the row position that
-   ``monotonically_increasing_id`` gives within the partition, all in the JVM.
-
-Every order must end in a unique key so that ties get different ranks.
-:func:`sequential_ranks` adds several ranks over one pinned table: the
-output of one numbering pass is itself fixed, so the next rank needs no new
-table.
+1. range-partition the rows on the order keys, sort each partition, and write
+   every row with its partition and its place there as a table in the shared
+   folder (range bounds are sampled anew by each job, so places are only good
+   once they are written);
+2. count the rows of each partition in that table and turn the counts into
+   starting offsets (one small row per partition);
+3. rank = offset of the partition + place in it.
+
+This holds at every size.  Every order must end in a unique key so that the
+same rows get the same ranks in every run.
 :func:`small_rank` is the plain window form, for inputs with a proven small
-size such as the result of ``limit(k)``.
+size such as the result of ``limit(k)`` or one row per genre.
 """
 
 from __future__ import annotations
@@ -45,52 +40,38 @@ def order_columns(columns: Sequence[str], ascending: Sequence[bool]) -> list[Col
 _PARTITION_SHIFT = 33
 
 
-def _number(fixed: DataFrame, columns, ascending, name: str, partitions: int) -> DataFrame:
+def _number(df: DataFrame, columns, ascending, name: str, partitions: int) -> DataFrame:
     order = order_columns(columns, ascending)
-    ordered = fixed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    pid = F.spark_partition_id()
-    sizes = ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("rows")).collect()
-    counts = {row["pid"]: row["rows"] for row in sizes}
-    offsets: list = []
-    running = 0
-    for p in sorted(counts):
-        offsets += [F.lit(p), F.lit(running)]
-        running += counts[p]
-    # Rows keep their sorted order within a partition, where the generated id
-    # counts up from the partition's base; the offset map holds one entry per
-    # partition.
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _PARTITION_SHIFT)
-    start = F.create_map(*offsets)[pid] if offsets else F.lit(0)
-    return ordered.withColumn(name, (start + position + F.lit(1)).cast("int"))
-
-
-# Up to this many rows a rank is one window sort in one task; above it the
-# rows are numbered across range partitions.
-SINGLE_TASK_RANK_ROWS = 2_000_000
+    part = F.spark_partition_id()
+    # Within a partition the generated id counts up from the partition's base.
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT)
+    placed = pin(
+        df.repartitionByRange(partitions, *order)
+        .sortWithinPartitions(*order)
+        .select("*", part.alias("_part"), place.alias("_place")),
+        "ranked",
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        placed.join(F.broadcast(offsets), "_part")  # one row per partition
+        .withColumn(name, (F.col("_offset") + F.col("_place") + 1).cast("int"))
+        .drop("_part", "_place", "_offset")
+    )
 
 
 def sequential_ranks(
     df: DataFrame,
     ranks: Sequence[tuple[str, Sequence[str], Sequence[bool]]],
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_RANK_ROWS,
 ) -> DataFrame:
-    """Add one 1..n rank column per ``(name, columns, ascending)`` entry.
-
-    The input is checkpointed and counted first.  A table of at most
-    ``single_task_rows`` rows is ranked with a plain window, which is cheaper
-    at that size; a larger one is numbered across range partitions.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = pin(df)
-    small = out.count() <= single_task_rows
+    """Add one 1..n rank column per ``(name, columns, ascending)`` entry."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for name, columns, ascending in ranks:
-        if small:
-            out = small_rank(out, columns, ascending, name)
-        else:
-            out = _number(out, columns, ascending, name, n)
-    return out
+        df = _number(df, columns, ascending, name, n)
+    return df
 
 
 def sequential_rank(
@@ -99,10 +80,9 @@ def sequential_rank(
     ascending: Sequence[bool],
     name: str = "rank",
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_RANK_ROWS,
 ) -> DataFrame:
     """Add ``name`` = 1..n following the order, with no two rows sharing a rank."""
-    return sequential_ranks(df, [(name, columns, ascending)], partitions, single_task_rows)
+    return sequential_ranks(df, [(name, columns, ascending)], partitions)
 
 
 def small_rank(

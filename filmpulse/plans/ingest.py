@@ -103,14 +103,11 @@ def _line_checks(line: Column) -> tuple[dict[str, Column], Column]:
     return parsed, reason
 
 
-# A valid stripped log line: four ``::``-separated fields, the last three
-# digits with optional white space around them, the rating 0 to 10.  The user
-# field is the text before the first separator (so it never ends in ``:``);
-# that it is not blank is checked apart.
+# What follows the user in a valid stripped log line: three fields of digits
+# with optional white space around them, the rating 0 to 10.  The user is cut
+# off before matching: free text of any length must not reach the pattern.
 _WS = "[ \\t\\n\\x0B\\f\\r]*"
-VALID_LINE_PATTERN = (
-    f"(?s)^(?:(?!::).)*(?<!:)::{_WS}[0-9]+{_WS}::{_WS}0*(?:[0-9]|10){_WS}::{_WS}[0-9]+{_WS}$"
-)
+AFTER_USER_PATTERN = f"^::{_WS}[0-9]+{_WS}::{_WS}0*(?:[0-9]|10){_WS}::{_WS}[0-9]+{_WS}$"
 
 
 def _accepted_field(text: Column, n: int) -> Column:
@@ -133,8 +130,9 @@ def _accepted_field(text: Column, n: int) -> Column:
 def _valid_line(text: Column) -> Column:
     """True for a stripped line that parses as a rating (never NULL)."""
     epoch = _accepted_field(text, 4).try_cast("bigint")
+    user = F.substring_index(text, X.LOG_SEPARATOR, 1)
     return F.coalesce(
-        text.rlike(VALID_LINE_PATTERN)
+        F.substr(text, F.char_length(user) + 1).rlike(AFTER_USER_PATTERN)
         & (F.length(_accepted_field(text, 1)) > 0)
         & (epoch <= F.lit(X.MAX_EPOCH_SECONDS)),
         F.lit(False),
@@ -233,7 +231,10 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("payload").isNull(), F.lit("request failed"))
         .when(
-            F.col(f"j.{_CORRUPT}").isNotNull() | F.col("j").isNull(),
+            # The parser stops after the first object; as an array, text behind it shows.
+            F.col(f"j.{_CORRUPT}").isNotNull()
+            | F.col("j").isNull()
+            | (F.coalesce(F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))), F.lit(0)) != 1),
             F.lit("not a JSON object"),
         )
         .when(
@@ -250,13 +251,14 @@ def latest_valid_payloads(checked: DataFrame) -> DataFrame:
 
     Ties on fetch time are broken by the requested ID; rows equal in both are
     copies of one answer, so the choice is deterministic without carrying the
-    body text through the shuffle.  Unusable answers are masked inside the
+    body text through the shuffle.  A missing ID becomes empty text: a key that
+    can't be NULL keeps later joins from parsing each body again to test it.  Unusable answers are masked inside the
     aggregate rather than filtered before it: a filter on fields of the
     parsed body would be pushed below the projection and parse every body
     once per condition.
     """
     usable = F.when(F.col("reason").isNull(), F.struct("fetched_at", "requested_id", "j"))
-    newest = checked.groupBy(F.col("j.imdbID").alias("movie_id")).agg(
+    newest = checked.groupBy(F.coalesce("j.imdbID", F.lit("")).alias("movie_id")).agg(
         F.max(usable).alias("best")
     )
     return newest.where(F.col("best").isNotNull()).select("movie_id", "best.fetched_at", "best.j")

@@ -15,7 +15,7 @@ line_checks AS (
   SELECT *, coalesce(nf = 4 AND length(u) > 0
                      AND regexp_full_match(m, '[0-9]+')
                      AND regexp_full_match(rt, '[0-9]+') AND TRY_CAST(rt AS INTEGER) BETWEEN 0 AND 10
-                     AND regexp_full_match(e, '[0-9]+') AND TRY_CAST(e AS BIGINT) <= 253402300799,
+                     AND regexp_full_match(e, '[0-9]+') AND TRY_CAST(e AS BIGINT) <= 9223372036854,
                      false) AS ok
   FROM line_parts
 ),

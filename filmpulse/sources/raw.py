@@ -94,13 +94,7 @@ def read_catalog_json_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_id_list_csv(spark: SparkSession, path: str) -> DataFrame:
     """The film ID list as a comma CSV file with a header row.
 
-    Only ``movie_id`` is needed downstream; the other columns are read as text.
+    Only ``movie_id`` is read, found by its name in the header; other columns,
+    such as a leading row number, may stand anywhere.
     """
-    schema = T.StructType(
-        [
-            T.StructField("movie_id", T.StringType()),
-            T.StructField("title", T.StringType()),
-            T.StructField("genres", T.StringType()),
-        ]
-    )
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.option("header", True).csv(path).select("movie_id")

@@ -217,12 +217,18 @@ def start_daily_genre_votes(
     lateness: str = LATENESS,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Per UTC day of rating and genre: ratings that first arrived on time."""
+    """Per UTC day of rating and genre: ratings that first arrived on time.
+
+    Lateness is judged per line, from its own arrival time.  A watermark on
+    ``rated_at`` would follow the latest rating time seen, so one line dated in
+    the future would drop years of on-time ratings; de-duplication therefore
+    remembers every key, as in the ingest stream.
+    """
     typed = ingest.valid_ratings(lines)
     on_time = typed.where(
         F.col("arrived_at") <= F.col("rated_at") + F.expr(f"INTERVAL {lateness}")
     )
-    distinct = on_time.withWatermark("rated_at", lateness).dropDuplicates(ingest.RATING_KEY)
+    distinct = on_time.dropDuplicates(ingest.RATING_KEY)
     joined = distinct.join(catalog.select("movie_id", "genre"), "movie_id", "inner")
     per_day = joined.groupBy(F.window("rated_at", "1 day"), "genre").agg(
         F.count(F.lit(1)).alias("votes"), F.sum("rating").alias("rating_sum")

@@ -120,3 +120,26 @@ def test_pending_ids(spark):
     ]
     pending = ingest.pending_ids(id_list, fetch(spark, rows))
     assert sorted(r.movie_id for r in pending.collect()) == ["tt0000002", "tt0000009"]
+
+
+def test_very_long_user_text_is_judged_without_failing(spark):
+    # Made-up log lines: emoji alternate with letters, once in a valid line.
+    long_user = "\U0001f600a" * 30_000
+    lines = [f"{long_user}::0001::7::1400000000", long_user, "1::0001::7::253402300800"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string").select("line", ingest.valid_line("line").alias("ok"))
+    assert [r["ok"] for r in df.collect()] == [True, False, True]
+
+
+def test_text_after_a_json_object_is_rejected(spark):
+    body = '{"Title":"A","imdbID":"tt1","Response":"True"}'
+    rows = [(body,), (body + " x",), (body + body,), (body + "," + body,), (f" {body}\n",)]
+    df = spark.createDataFrame(rows, "payload string").selectExpr("'tt1' AS requested_id", "timestamp'2018-01-01' AS fetched_at", "payload")
+    assert [r["reason"] is None for r in ingest.check_payloads(df).collect()] == [True, False, False, False, True]
+
+
+def test_id_list_is_read_by_column_name(spark, tmp_path):
+    from filmpulse.sources import raw
+
+    (tmp_path / "list.csv").write_text(",movie_id,title\n1,'0012345',A film\n2,'0000007',Another\n")
+    ids = ingest.canonical_ids(raw.read_id_list_csv(spark, str(tmp_path / "list.csv")))
+    assert {r["movie_id"] for r in ids.collect()} == {"tt0012345", "tt0000007"}
