@@ -1,59 +1 @@
-"""Column expressions for parsing and normalising the study's raw text."""
-
-from filmpulse.functions.columns import (
-    MISSING,
-    canonical_id,
-    compat_genre,
-    country_items,
-    country_list,
-    digits,
-    exact_mean,
-    field,
-    field_count,
-    four_digit_year,
-    known,
-    lag_days,
-    money,
-    movie_age,
-    positive_ln,
-    positive_log10,
-    primary_genre,
-    ratio,
-    release_date,
-    score,
-    strip_space,
-    utc_date,
-    utc_date_of_epoch,
-    utc_year,
-    vote_count,
-    word_count,
-)
-
-__all__ = [
-    "MISSING",
-    "canonical_id",
-    "compat_genre",
-    "country_items",
-    "country_list",
-    "digits",
-    "exact_mean",
-    "field",
-    "field_count",
-    "four_digit_year",
-    "known",
-    "lag_days",
-    "money",
-    "movie_age",
-    "positive_ln",
-    "positive_log10",
-    "primary_genre",
-    "ratio",
-    "release_date",
-    "score",
-    "strip_space",
-    "utc_date",
-    "utc_date_of_epoch",
-    "utc_year",
-    "vote_count",
-    "word_count",
-]
+"""Column expressions that type the raw text of the study; see ``columns``."""
