@@ -54,12 +54,15 @@ def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def parse_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated ratings; writes the table partitioned by
-    ``rating_year`` and the rejected lines beside it."""
+    ``rating_year`` and the rejected lines beside it.
+
+    The rebalance gathers each year in few files and splits large years.
+    """
     t = _tables(spark, data_dir)
     out = run_folder(spark, "parse_rating_log")
     t.rejected_lines.write.parquet(f"{out}/rejected_lines")
     (
-        t.ratings.sortWithinPartitions("rating_year")
+        t.ratings.hint("rebalance", "rating_year")
         .write.partitionBy("rating_year")
         .parquet(f"{out}/ratings")
     )
@@ -84,14 +87,12 @@ def merge_catalog_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     early = t.payloads.where(F.col("fetched_at") < cutoff)
     late = t.payloads.where(F.col("fetched_at") >= cutoff)
     out = run_folder(spark, "merge_catalog_refetches")
-    first, _ = ingest.parse_payloads(early)
-    catalog_store.write_keyed(first.select(*ingest.CATALOG_COLUMNS), f"{out}/snapshot-0")
-    current = catalog_store.read_catalog_table(spark, f"{out}/snapshot-0")
+    catalog_store.write_keyed(catalog_store.newest_answers(early), f"{out}/snapshot-0")
     for version in (1, 2):
-        merged = catalog_store.upsert_catalog(current, late)
+        stored = catalog_store.read_answers(spark, f"{out}/snapshot-{version - 1}")
+        merged = catalog_store.upsert_catalog(stored, late)
         catalog_store.write_keyed(merged, f"{out}/snapshot-{version}")
-        current = catalog_store.read_catalog_table(spark, f"{out}/snapshot-{version}")
-    return current
+    return catalog_store.read_catalog_table(spark, f"{out}/snapshot-2")
 
 
 def load_movie_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +263,14 @@ def compat_box_office_by_gross_text(spark: SparkSession, data_dir: str) -> DataF
     return box_office.compat_box_office_by_gross_text(_tables(spark, data_dir))
 
 
+def compat_box_office_by_gross_and_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return box_office.compat_box_office_by_gross_and_genre(_tables(spark, data_dir))
+
+
+def compat_catalog_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    return box_office.compat_catalog_box_office(_tables(spark, data_dir))
+
+
 def box_office_rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_office.box_office_rank_series(_tables(spark, data_dir))
 
@@ -370,6 +379,14 @@ def robust_trend_rating_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_lag.robust_trend_rating_by_lag(_tables(spark, data_dir))
 
 
+def robust_trend_biography_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release_lag.robust_trend_biography_by_lag(_tables(spark, data_dir))
+
+
+def compat_title_lag_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release_lag.compat_title_lag_cells(_tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 # ---------------------------------------------------------------------------
@@ -438,20 +455,38 @@ STUDY_RESULTS = {
     "top_title_series": release_lag.top_title_series,
     "rating_revisions": activity.rating_revisions,
     "arrival_lateness_profile": activity.arrival_lateness_profile,
+    "ingest_quality_report": overview.ingest_quality_report,
+    "profile_ratings": overview.profile_ratings,
+    "profile_catalog": overview.profile_catalog,
+    "user_rating_frequency": overview.user_rating_frequency,
+    "box_office_loess_by_rank": box_office.box_office_loess_by_rank,
+    "robust_trend_gross_by_votes": box_office.robust_trend_gross_by_votes,
+    "robust_trend_rating_by_lag": release_lag.robust_trend_rating_by_lag,
+    "robust_trend_biography_by_lag": release_lag.robust_trend_biography_by_lag,
+    "approx_distinct_raters_by_genre": sketches.approx_distinct_raters_by_genre,
+    "approx_rating_quantiles_by_genre": sketches.approx_rating_quantiles_by_genre,
+    "approx_lag_quantiles_by_genre": sketches.approx_lag_quantiles_by_genre,
+    "frequent_films_approx": sketches.frequent_films_approx,
+    "compat_catalog_genre_measures": overview.compat_catalog_genre_measures,
+    "compat_single_country_rating": countries.compat_single_country_rating,
+    "compat_box_office_by_gross_text": box_office.compat_box_office_by_gross_text,
+    "compat_box_office_by_gross_and_genre": box_office.compat_box_office_by_gross_and_genre,
+    "compat_catalog_box_office": box_office.compat_catalog_box_office,
+    "compat_title_lag_cells": release_lag.compat_title_lag_cells,
 }
 
 
 def study_run_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the inputs once, store R and C, then write every study result to
+    """Parse the log once, store R and C, then write every study result to
     its own TSV folder.  Returns one row per result: name, folder and rows."""
     out = run_folder(spark, "study")
     parsed = _tables(spark, data_dir)
-    parsed.ratings.write.partitionBy("rating_year").parquet(f"{out}/ratings")
+    arrivals = pin(parsed.arrivals, "study-ratings")
     catalog_store.write_keyed(parsed.catalog_with_raw, f"{out}/catalog")
     stored = StudyTables(
         spark,
         data_dir,
-        ratings=spark.read.parquet(f"{out}/ratings").select(*ingest.RATINGS_COLUMNS),
+        arrivals=arrivals,
         catalog=spark.read.parquet(f"{out}/catalog"),
     )
     summary = []

@@ -13,6 +13,7 @@ from filmpulse.functions import columns as X
 from filmpulse.operators.ranking import sequential_ranks
 from filmpulse.operators.smoothing import local_regression, robust_local_line
 from filmpulse.operators.stats import linear_fit
+from filmpulse.plans.overview import compat_votes_and_score
 from filmpulse.plans.tables import StudyTables, votes_and_mean
 
 
@@ -74,20 +75,42 @@ def catalog_box_office(t: StudyTables) -> DataFrame:
     return catalog_grossing_films(t).orderBy(F.desc("total_votes"), "movie_id")
 
 
-def compat_box_office_by_gross_text(t: StudyTables) -> DataFrame:
-    """Gross table keyed by the raw gross text, as first published: films
-    whose gross is written the same way merge into one row."""
-    raw_gross = t.catalog_with_raw.select(
-        "movie_id", F.col("raw.BoxOffice").alias("box_office_text")
+def _films_with_gross_text(t: StudyTables) -> DataFrame:
+    """Films whose answer holds a gross, with the text fields the first publication grouped by."""
+    return t.catalog_with_raw.select(
+        "movie_id",
+        F.col("raw.BoxOffice").alias("box_office_text"),
+        X.compat_genre("raw.Genre").alias("genre_compat"),
+        F.col("raw.Year").alias("year_text"),
+        F.col("raw.imdbVotes").alias("votes_text"),
+        F.col("raw.imdbRating").alias("rating_text"),
     ).where(
         F.col("box_office_text").isNotNull() & (F.col("box_office_text") != F.lit(X.MISSING))
     )
-    cells = t.film_totals().join(raw_gross, "movie_id", "inner")
+
+
+def compat_box_office_by_gross_text(t: StudyTables) -> DataFrame:
+    """Gross table keyed by the raw gross text, as first published: films
+    whose gross is written the same way merge into one row."""
+    cells = t.film_totals().join(_films_with_gross_text(t), "movie_id", "inner")
     return cells.groupBy("box_office_text").agg(*votes_and_mean()).orderBy(
         F.desc("votes"), "box_office_text"
     )
 
 
+def compat_box_office_by_gross_and_genre(t: StudyTables) -> DataFrame:
+    """The same table keyed by raw gross text and genre, as first published."""
+    cells = t.film_totals().join(_films_with_gross_text(t), "movie_id", "inner")
+    return cells.groupBy("box_office_text", "genre_compat").agg(*votes_and_mean())
+
+
+def compat_catalog_box_office(t: StudyTables) -> DataFrame:
+    """Catalog votes and score keyed by raw gross text, genre and year text, as
+    first published; groups without a vote count in plain digits are left out."""
+    groups = _films_with_gross_text(t).groupBy("box_office_text", "genre_compat", "year_text")
+    return groups.agg(*compat_votes_and_score()).where("total_votes_compat is not null")
+
+
 def box_office_rank_series(t: StudyTables) -> DataFrame:
     """Numeric gross per film against its rank by votes and by mean rating.
 

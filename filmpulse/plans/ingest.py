@@ -127,6 +127,18 @@ def _accepted_field(text: Column, n: int) -> Column:
     return X.strip_space(part)
 
 
+def _accepted_fields(text: Column) -> list[Column]:
+    """The columns of a rating, cut from a stripped line the pattern accepted."""
+    epoch = _accepted_field(text, 4).try_cast("bigint")
+    return [
+        _accepted_field(text, 1).alias("user_id"),
+        F.concat(F.lit("tt"), _accepted_field(text, 2)).alias("movie_id"),
+        _accepted_field(text, 3).try_cast("int").alias("rating"),
+        F.timestamp_seconds(epoch).alias("rated_at"),
+        F.year(X.utc_date_of_epoch(epoch)).alias("rating_year"),
+    ]
+
+
 def _valid_line(text: Column) -> Column:
     """True for a stripped line that parses as a rating (never NULL)."""
     epoch = _accepted_field(text, 4).try_cast("bigint")
@@ -153,14 +165,24 @@ def valid_ratings(lines: DataFrame) -> DataFrame:
     for lines that pass.
     """
     text = X.strip_space(F.col("line"))
-    epoch = _accepted_field(text, 4).try_cast("bigint")
-    return lines.where(_valid_line(text)).select(
-        _accepted_field(text, 1).alias("user_id"),
-        F.concat(F.lit("tt"), _accepted_field(text, 2)).alias("movie_id"),
-        _accepted_field(text, 3).try_cast("int").alias("rating"),
-        F.timestamp_seconds(epoch).alias("rated_at"),
-        F.year(X.utc_date_of_epoch(epoch)).alias("rating_year"),
-        "arrived_at",
+    return lines.where(_valid_line(text)).select(*_accepted_fields(text), "arrived_at")
+
+
+def rating_arrivals(lines: DataFrame) -> DataFrame:
+    """How each distinct rating reached the log, in one pass over the lines.
+
+    Added to the rating's columns: ``lines``, the number of lines that carry it,
+    and ``first_arrival``.  All invalid lines share one row of NULLs, so the
+    table also tells how many there are.
+    """
+    text = X.strip_space(F.col("line"))
+    parsed = lines.select(
+        F.when(_valid_line(text), F.struct(*_accepted_fields(text))).alias("r"), "arrived_at"
+    )
+    return (
+        parsed.groupBy("r")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_arrival"))
+        .select("r.*", "lines", "first_arrival")
     )
 
 
@@ -288,6 +310,7 @@ def typed_catalog(latest: DataFrame) -> DataFrame:
             j.imdbRating.alias("imdbRating"),
             j.imdbVotes.alias("imdbVotes"),
             j.BoxOffice.alias("BoxOffice"),
+            j.Year.alias("Year"),
         ).alias("raw"),
     )
 

@@ -12,7 +12,7 @@ questions (previews, peaks) then work on one row per film and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmpulse.functions import columns as X
@@ -96,10 +96,12 @@ def preview_cells(t: StudyTables, genre: str = PREVIEW_GENRE) -> DataFrame:
 
 
 def previewed_title_curves(t: StudyTables, genre: str = PREVIEW_GENRE) -> DataFrame:
-    """Whole curves, all lags, of the films of a genre rated before release."""
-    curve = title_lag_curve(t, genre)
-    previewed = preview_cells(t, genre).select("movie_id").distinct()
-    return curve.join(previewed, "movie_id", "left_semi")
+    """Whole curves, all lags, of the films of a genre rated before release.
+
+    The window spans the days of one film, of which there are few.
+    """
+    first_lag = F.min("lag_days").over(Window.partitionBy("movie_id"))
+    return title_lag_curve(t, genre).withColumn("first_lag", first_lag).where("first_lag < 0").drop("first_lag")
 
 
 def preview_score(t: StudyTables, genre: str = PREVIEW_GENRE) -> DataFrame:
@@ -152,10 +154,32 @@ def top_title_series(t: StudyTables, genre: str = ACTION_GENRE, k: int = 5) -> D
     return cells.join(F.broadcast(top), "movie_id", "inner").orderBy("movie_id", "lag_days")
 
 
-def robust_trend_rating_by_lag(t: StudyTables, k: int = 1000) -> DataFrame:
+def compat_title_lag_cells(t: StudyTables) -> DataFrame:
+    """Action and Biography cells keyed by title, as first published: films that
+    share a title merge, and votes count only for films with a score entry."""
+    films = t.catalog_with_raw.where(F.col("movie_year") >= t.min_year).select(
+        "movie_id",
+        "title",
+        "released_on",
+        X.compat_genre("raw.Genre").alias("genre_compat"),
+        F.col("raw.imdbRating").isNotNull().alias("scored"),
+    )
+    cells = t.lag_cells(films.where(F.col("genre_compat").isin(ACTION_GENRE, PREVIEW_GENRE)))
+    return cells.groupBy("genre_compat", "title", "lag_days").agg(
+        X.exact_mean(F.sum("rating_sum"), F.sum("n")).alias("avg_rating"),
+        F.sum(F.when(F.col("scored"), F.col("n")).otherwise(0)).cast("bigint").alias("votes"),
+    )
+
+
+def robust_trend_biography_by_lag(t: StudyTables) -> DataFrame:
+    """:func:`robust_trend_rating_by_lag` for Biography films."""
+    return robust_trend_rating_by_lag(t, PREVIEW_GENRE)
+
+
+def robust_trend_rating_by_lag(t: StudyTables, genre: str = ACTION_GENRE, k: int = 1000) -> DataFrame:
     """Robust local line of cell mean rating against ln lag for the ``k``
-    busiest Action cells after release day."""
-    cells = top_action_title_lag_cells(t, k).where(F.col("lag_days") > 0)
+    busiest cells of a genre, those after release day."""
+    cells = top_title_lag_cells(t, genre, k).where(F.col("lag_days") > 0)
     pts = cells.select(
         "movie_id",
         "lag_days",

@@ -73,7 +73,9 @@ c_all AS (
          TRY_CAST(regexp_replace(regexp_replace(gross_k, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '[$,]', '', 'g') AS DECIMAL(18,2)) AS box_office,
          CAST(try_strptime(regexp_replace(released_k, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '%d %b %Y') AS DATE) AS released_on,
          fetched_at,
-         genre_raw, country_raw, rating_raw, votes_raw, gross_raw
+         genre_raw, country_raw, rating_raw, votes_raw, gross_raw, year_raw,
+         -- regexp_extract turns NULL into empty text
+         CASE WHEN genre_raw IS NOT NULL THEN regexp_extract(genre_raw, '^([A-Za-z0-9_]*)', 1) END AS genre_compat
   FROM known_pay
 ),
 c_full AS (SELECT * FROM c_all WHERE released_on IS NOT NULL),

@@ -69,6 +69,7 @@ class StudyTables:
         payloads: DataFrame | None = None,
         id_list: DataFrame | None = None,
         ratings: DataFrame | None = None,
+        arrivals: DataFrame | None = None,
         catalog: DataFrame | None = None,
         min_year: int = RECENT_FROM_YEAR,
     ) -> None:
@@ -78,6 +79,7 @@ class StudyTables:
         self._payloads = payloads
         self._id_list = id_list
         self._ratings = ratings
+        self._arrivals = arrivals
         self._catalog = catalog
         self.min_year = min_year
 
@@ -114,11 +116,21 @@ class StudyTables:
     def _ratings_and_rejects(self) -> tuple[DataFrame, DataFrame]:
         return ingest.parse_rating_lines(self.lines)
 
+    @property
+    def arrivals(self) -> DataFrame:
+        """R with the number of lines and the first arrival of each rating, and one
+        row without a user for the invalid lines (or the stored table passed in)."""
+        if self._arrivals is not None:
+            return self._arrivals
+        return ingest.rating_arrivals(self.lines)
+
     @property
     def ratings(self) -> DataFrame:
-        """R: distinct typed ratings (or the stored ratings table passed in)."""
+        """R: distinct typed ratings (or the stored ratings or arrivals passed in)."""
         if self._ratings is not None:
             return self._ratings
+        if self._arrivals is not None:
+            return self._arrivals.where("user_id is not null").select(*ingest.RATINGS_COLUMNS)
         return self._ratings_and_rejects[0]
 
     @property
@@ -189,13 +201,13 @@ class StudyTables:
         cat = self.catalog if catalog is None else catalog
         return self.film_totals(*keys).join(cat.drop("fetched_at"), "movie_id", "inner")
 
-    def lag_cells(self) -> DataFrame:
+    def lag_cells(self, films: DataFrame | None = None) -> DataFrame:
         """Per recent film and ``lag_days``: ``n`` and ``rating_sum``, the
-        pre-aggregated form of L."""
+        pre-aggregated form of L.  ``films`` replaces the recent catalog."""
         daily = self.ratings.groupBy("movie_id", X.utc_date("rated_at").alias("rated_on")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
         )
-        recent = self.recent_catalog.drop("fetched_at")
+        recent = self.recent_catalog.drop("fetched_at") if films is None else films
         cells = daily.join(recent, "movie_id", "inner").withColumn(
             "lag_days", F.datediff("rated_on", "released_on")
         )

@@ -65,3 +65,13 @@ def test_relational_queries_run_no_python(spark, small_dir):
     for df in plans:
         text = plan_text(df)
         assert not any(node in text for node in PYTHON_NODES), text[:400]
+
+
+def test_each_input_is_read_once(spark, small_dir):
+    from filmpulse.plans import countries
+
+    t = StudyTables(spark, small_dir)
+    for df in (countries.social_country_share(t), release_lag.previewed_title_curves(t), release_lag.preview_score(t)):
+        text = plan_text(df)
+        assert text.count("ReadSchema: struct<line:string") == 1
+        assert text.count("from_json(") == 1
