@@ -23,6 +23,7 @@ from filmpulse.plans import (
     genres,
     ingest,
     overview,
+    prediction,
     release_lag,
     sketches,
 )
@@ -387,6 +388,35 @@ def compat_title_lag_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_lag.compat_title_lag_cells(_tables(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------
+# What drives attention, and what the data lacks
+# ---------------------------------------------------------------------------
+
+
+def ratings_lost_in_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.ratings_lost_in_join(_tables(spark, data_dir))
+
+
+def catalog_refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.catalog_refetch_drift(_tables(spark, data_dir))
+
+
+def country_attitude_within_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return countries.country_attitude_within_genre(_tables(spark, data_dir))
+
+
+def exposure_timing_vs_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    return box_office.exposure_timing_vs_gross(_tables(spark, data_dir))
+
+
+def predict_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prediction.predict_user_ratings(_tables(spark, data_dir))
+
+
+def popularity_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return box_office.popularity_vs_score(_tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 # ---------------------------------------------------------------------------
@@ -473,6 +503,12 @@ STUDY_RESULTS = {
     "compat_box_office_by_gross_and_genre": box_office.compat_box_office_by_gross_and_genre,
     "compat_catalog_box_office": box_office.compat_catalog_box_office,
     "compat_title_lag_cells": release_lag.compat_title_lag_cells,
+    "ratings_lost_in_join": overview.ratings_lost_in_join,
+    "catalog_refetch_drift": overview.catalog_refetch_drift,
+    "country_attitude_within_genre": countries.country_attitude_within_genre,
+    "exposure_timing_vs_gross": box_office.exposure_timing_vs_gross,
+    "predict_user_ratings": prediction.predict_user_ratings,
+    "popularity_vs_score": box_office.popularity_vs_score,
 }
 
 

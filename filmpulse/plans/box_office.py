@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from filmpulse.functions import columns as X
 from filmpulse.operators.ranking import sequential_ranks
 from filmpulse.operators.smoothing import local_regression, robust_local_line
-from filmpulse.operators.stats import linear_fit
+from filmpulse.operators.stats import correlation, linear_fit, rank_correlation
 from filmpulse.plans.overview import compat_votes_and_score
 from filmpulse.plans.tables import StudyTables, votes_and_mean
+from filmpulse.workspace import pin
 
 
 def _grossing_films(t: StudyTables) -> DataFrame:
@@ -199,3 +200,51 @@ def robust_trend_gross_by_votes(t: StudyTables) -> DataFrame:
     )
     fitted = robust_local_line(pts, "lx", "ly", by=["platform", "genre"], keep=["movie_id"])
     return fitted.select("platform", "genre", "movie_id", "x", "y", "fit")
+
+
+def exposure_timing_vs_gross(t: StudyTables) -> DataFrame:
+    """Per genre and phase (before release, opening week, later), how the number of
+    ratings in that phase goes along with gross."""
+    lag = F.col("lag_days")
+    phases = {"preview": lag < 0, "opening": lag.between(0, 7), "later": lag > 7}
+    films = (
+        t.lag_cells()
+        .where("box_office > 0 and genre is not null")
+        .groupBy("movie_id", "genre", "box_office")
+        .agg(*(F.sum(F.when(during, F.col("n")).otherwise(0)).alias(phase) for phase, during in phases.items()))
+    )
+    long = films.unpivot(["genre", "box_office"], list(phases), "phase", "n")
+    return long.groupBy("genre", "phase").agg(
+        F.count(F.lit(1)).cast("bigint").alias("films"),
+        F.sum("n").cast("bigint").alias("votes"),
+        correlation(X.positive_ln("box_office"), F.log1p("n")).alias("corr"),
+    )
+
+
+def popularity_vs_score(t: StudyTables) -> DataFrame:
+    """Rank correlation of votes and score, per platform over all films and per genre."""
+    social = t.film_totals_with_catalog().select(
+        F.lit("social").alias("platform"),
+        "genre",
+        F.col("n").alias("votes"),
+        X.exact_mean(F.col("rating_sum"), F.col("n")).alias("score"),
+    )
+    catalog = t.catalog.where("catalog_votes is not null and catalog_rating is not null").select(
+        F.lit("catalog").alias("platform"),
+        "genre",
+        F.col("catalog_votes").alias("votes"),
+        F.col("catalog_rating").cast("double").alias("score"),
+    )
+    films = pin(social.unionByName(catalog), "film-votes-and-scores")
+    overall = films.select("platform", F.lit("all").alias("level"), F.lit("").alias("group"), "votes", "score")
+    by_genre = films.where("genre is not null").select(
+        "platform", F.lit("genre").alias("level"), F.col("genre").alias("group"), "votes", "score"
+    )
+    found = rank_correlation(overall.union(by_genre), ["platform", "level", "group"], "votes", "score")
+    return found.select(
+        "platform",
+        "level",
+        F.when(F.col("level") == "genre", F.col("group")).alias("genre"),
+        F.col("n").cast("bigint").alias("films"),
+        "rank_corr",
+    )
