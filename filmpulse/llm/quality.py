@@ -2,15 +2,18 @@
 
 A rule rejects a document if a measure (share of symbols, of repeated lines, of
 repeated words, mean word length) reaches a cutoff.  The cutoffs are not guessed:
-a labelled holdout selects, per stratum (language) and measure, the strictest one
-that provably rejects few good documents.
-
-For each candidate cutoff the holdout says how many of its ``n`` good documents
-would be rejected.  An exact binomial test gives the chance to see so few if the
-true rate of false rejection were above the limit.  A cutoff is safe if that
-chance is below the allowed error, divided by the number of all tests made
-(Bonferroni), so that all chosen cutoffs hold together.  A stratum with too few
-labels proves nothing and rejects nothing.
+
+1. A quarter of the labelled documents proposes them.  Per measure it picks the
+   cutoff that tells poor documents from good ones best; measures that hardly
+   tell them apart are left out.
+2. The rest, the holdout, says per stratum (language) how many of its ``n`` good
+   documents a proposed rule would reject.  An exact binomial test gives the
+   chance to see so few if the true rate of false rejection were above the limit.
+   The rule holds in a stratum only if that chance is below the allowed error,
+   divided by the number of all tests made (Bonferroni), so that all rules in
+   force hold together.
+
+A stratum with too few labels proves nothing and rejects nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmpulse.workspace import pin
@@ -32,7 +35,7 @@ WINDOW_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Candidate cutoffs per measure, strictest first.
+#: Candidate cutoffs per measure.
 CUTOFFS = {
     "symbol_share": [0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3],
     "dup_line_share": [0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7],
@@ -42,9 +45,15 @@ CUTOFFS = {
 
 #: At most this share of a stratum's good documents may be rejected by all
 #: learned rules together, with this chance of any cutoff breaking its limit.
-MAX_FALSE_REJECTION = 0.02
+MAX_FALSE_REJECTION = 0.05
 ERROR = 0.05
 
+#: One labelled document in PROPOSERS proposes cutoffs.  A proposed rule must
+#: reject a share of the poor documents that is larger by MIN_GAIN than that of the
+#: good ones: all rules share one allowance for false rejections, so weak ones cost the others.
+PROPOSERS = 4
+MIN_GAIN = 0.25
+
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 
 
@@ -78,19 +87,19 @@ def safe_cutoff(n: int, rejected: int, limit: float, error: float) -> bool:
 
 
 def _safe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    limit = MAX_FALSE_REJECTION / len(CUTOFFS)
     for rows in batches:
-        keep = [safe_cutoff(n, k, limit, ERROR / tests) for n, k, tests in zip(rows["n"], rows["rejected"], rows["tests"])]
-        yield rows.loc[keep, ["stratum", "measure", "cutoff"]]
+        cases = zip(rows["n"], rows["rejected"], MAX_FALSE_REJECTION / rows["rules"], ERROR / rows["tests"])
+        yield rows.loc[[safe_cutoff(*case) for case in cases], ["stratum", "measure", "cutoff"]]
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """The strictest safe ``cutoff`` per ``stratum`` and ``measure``, from documents labelled ``quality = 1``.
+    """The proven cutoffs: one row per ``stratum`` and a column per measure, NULL where no rule holds.
 
-    The labelled rows become one count per stratum, measure and cutoff before
-    anything is tested.
+    ``labels`` says by ``quality`` whether a document is good (1) or poor (0).
+    Labelled rows become counts per stratum, measure and cutoff before anything
+    is chosen or tested.
     """
-    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").where("not base_failed")
+    quality = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     candidates = F.explode(
         F.array(
             *(
@@ -100,18 +109,34 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
             )
         )
     )
-    counts = (
-        good.select("stratum", candidates.alias("x"))
-        .groupBy("stratum", "x.measure", "x.cutoff")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("x.over").alias("rejected"))
+    counts = pin(
+        measured.join(quality, "doc_id")
+        .where("not base_failed")
+        .select("stratum", "good", (F.pmod(F.xxhash64("doc_id"), F.lit(PROPOSERS)) == 0).alias("proposes"), candidates.alias("x"))
+        .groupBy("stratum", "good", "proposes", "x.measure", "x.cutoff")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("x.over").alias("rejected")),
+        "quality-counts",
+    )
+
+    def rejected_share(good: Column) -> Column:
+        return F.try_divide(F.sum(F.when(good, F.col("rejected"))), F.sum(F.when(good, F.col("n"))))
+
+    proposed = (
+        counts.where("proposes")
+        .groupBy("measure", "cutoff")
+        .agg((rejected_share(~F.col("good")) - rejected_share(F.col("good"))).alias("gain"))
+        .where(F.col("gain") >= MIN_GAIN)
+        .groupBy("measure")
+        .agg(F.max_by("cutoff", F.struct("gain", "cutoff")).alias("cutoff"))  # of equal ones the mildest
     )
-    tests = good.agg((F.count_distinct("stratum") * sum(map(len, CUTOFFS.values()))).alias("tests"))
+    tried = counts.where("good and not proposes").join(proposed, ["measure", "cutoff"])
+    sizes = tried.agg(F.count_distinct("measure").alias("rules"), F.count(F.lit(1)).alias("tests"))
     return (
-        counts.crossJoin(tests)  # one row
+        tried.crossJoin(sizes)  # one row
         .mapInPandas(_safe, "stratum string, measure string, cutoff double")
         .groupBy("stratum")
         .pivot("measure", list(CUTOFFS))
-        .agg(F.min("cutoff"))
+        .agg(F.first("cutoff"))
     )
 
 
