@@ -288,6 +288,11 @@ def box_office_loess_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_office.box_office_loess_by_rank(_tables(spark, data_dir))
 
 
+def box_office_loess_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression curves of gross by rank with their 95% confidence band."""
+    return box_office.box_office_loess_band(_tables(spark, data_dir))
+
+
 def robust_trend_gross_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_office.robust_trend_gross_by_votes(_tables(spark, data_dir))
 
@@ -490,6 +495,7 @@ STUDY_RESULTS = {
     "profile_catalog": overview.profile_catalog,
     "user_rating_frequency": overview.user_rating_frequency,
     "box_office_loess_by_rank": box_office.box_office_loess_by_rank,
+    "box_office_loess_band": box_office.box_office_loess_band,
     "robust_trend_gross_by_votes": box_office.robust_trend_gross_by_votes,
     "robust_trend_rating_by_lag": release_lag.robust_trend_rating_by_lag,
     "robust_trend_biography_by_lag": release_lag.robust_trend_biography_by_lag,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filmpulse.functions import columns as X
 from filmpulse.operators.ranking import sequential_ranks
+from filmpulse.operators.rank_residuals import residual_spread
 from filmpulse.operators.smoothing import local_regression, robust_local_line
 from filmpulse.operators.stats import correlation, linear_fit, rank_correlation
 from filmpulse.plans.overview import compat_votes_and_score
@@ -159,10 +160,9 @@ def box_office_linear_fit(t: StudyTables) -> DataFrame:
     return linear_fit(long, ["genre", "predictor"], "x", "y")
 
 
-def box_office_loess_by_rank(t: StudyTables, span: float = 0.75, points: int = 80) -> DataFrame:
-    """LOESS (degree 2) of gross against vote rank and against rating rank."""
-    series = box_office_rank_series(t)
-    long = series.select(
+def _gross_by_rank(t: StudyTables) -> DataFrame:
+    """``curve``, ``x`` (1 to n) and ``gross``: each film by its vote rank and by its rating rank."""
+    return box_office_rank_series(t).select(
         F.explode(
             F.array(
                 F.struct(F.lit("votes").alias("curve"), F.col("vote_rank").alias("x")),
@@ -171,7 +171,24 @@ def box_office_loess_by_rank(t: StudyTables, span: float = 0.75, points: int = 8
         ).alias("p"),
         "gross",
     ).select("p.curve", "p.x", "gross")
-    return local_regression(long, "x", "gross", by=["curve"], span=span, degree=2, points=points)
+
+
+def box_office_loess_by_rank(t: StudyTables, span: float = 0.75, points: int = 80) -> DataFrame:
+    """LOESS (degree 2) of gross against vote rank and against rating rank."""
+    return local_regression(_gross_by_rank(t), "x", "gross", by=["curve"], span=span, points=points, place="x")
+
+
+def box_office_loess_band(t: StudyTables, span: float = 0.75, points: int = 80) -> DataFrame:
+    """The same curves with their standard error and 95% confidence band."""
+    films = pin(_gross_by_rank(t), "gross-by-rank")
+    curves = local_regression(films, "x", "gross", by=["curve"], span=span, points=points, place="x", with_weights=True)
+    spread = residual_spread(films, "x", "gross", by=["curve"], span=span)
+    reach = F.lit(1.96) * F.col("se")
+    return (
+        curves.join(spread, "curve", "left")
+        .withColumn("se", F.col("spread") * F.sqrt("squared_weights"))
+        .select("curve", "point", "x0", "fit", "se", (F.col("fit") - reach).alias("lower"), (F.col("fit") + reach).alias("upper"))
+    )
 
 
 def robust_trend_gross_by_votes(t: StudyTables) -> DataFrame:
