@@ -12,22 +12,19 @@ The pipeline has two layers:
    de-duplication state keeps every key; on a cluster run it with the RocksDB
    state store provider so that state lives on local disk, not in the heap.
 
-2. **Live results** read the ingested table as a stream (only committed files
-   are seen), join the static catalog and keep aggregates current in update
-   mode.  Each micro-batch appends the changed groups, tagged with the batch
-   id, to a changelog table; :func:`current_result` reads the newest row per
-   key.  A replayed batch appends the same rows again, which the view
-   ignores, so no output is ever rewritten or deleted.  The aggregation state
-   is one row per group (genres, lags, or a week of days per genre), so it
-   stays small however large the log grows; :func:`compact_changelog` keeps
-   the changelog small for long-running streams.
-
-   The daily per-genre counts read the raw lines instead, because lateness is
-   judged by arrival time: a rating counts only when some line carrying it
-   arrived within seven days of the rating.  Those on-time lines are
-   de-duplicated under a seven-day watermark on ``rated_at``, so that state
-   stays bounded, and counted in one-day event-time windows.  With lines in
-   arrival order the watermark never passes an on-time line.
+2. **Live results** count ratings per film, or per film and day, and keep the
+   counts current in update mode.  A film that holds a large share of the log is
+   counted before the shuffle, so it costs no more than any other.  Each
+   micro-batch appends the changed counts, tagged with the batch id, to a
+   changelog table; :func:`current_result` reads the newest row per key.  A
+   replayed batch appends the same rows again, which the view ignores, so no
+   output is ever rewritten or deleted.  :func:`compact_changelog` keeps the
+   changelog small for long-running streams.  The catalog is joined when a
+   result is read, so streams never parse it and a new catalog takes effect at once.
+
+   The daily per-genre counts read the raw lines instead of the ingested table,
+   because lateness is judged by arrival time: a rating counts only when some
+   line carrying it arrived within seven days of the rating.
 """
 
 from __future__ import annotations
@@ -35,7 +32,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -124,7 +121,13 @@ def start_rating_ingest(
         .select(*ingest.RATINGS_COLUMNS)
         .dropDuplicates(ingest.RATING_KEY)
     )
-    rejects = ingest.rejected_lines(lines).dropDuplicates(["line", "arrived_at"])
+    # The state holds a digest per rejected line, not its text.
+    rejects = (
+        ingest.rejected_lines(lines)
+        .withColumn("digest", F.sha2("line", 256))
+        .dropDuplicates(["digest", "arrived_at"])
+        .drop("digest")
+    )
     q1 = _start(
         ratings.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/ratings")
@@ -174,69 +177,44 @@ def _start_changelog(
     )
 
 
-def start_genre_profile(
+def _votes() -> tuple[Column, Column]:
+    return F.count(F.lit(1)).alias("votes"), F.sum("rating").alias("rating_sum")
+
+
+def start_film_votes(
     ratings: DataFrame,
-    catalog: DataFrame,
     changelog: str,
     checkpoint: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``(genre, votes, rating_sum)`` current from the ratings stream."""
-    joined = ratings.join(catalog.select("movie_id", "genre"), "movie_id", "inner")
-    per_genre = joined.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("votes"), F.sum("rating").alias("rating_sum")
-    )
-    return _start_changelog(per_genre, changelog, checkpoint, trigger, state_partitions)
+    """Keep ``(movie_id, votes, rating_sum)`` current from the ratings stream."""
+    per_film = ratings.groupBy("movie_id").agg(*_votes())
+    return _start_changelog(per_film, changelog, checkpoint, trigger, state_partitions)
 
 
-def start_lag_attention(
+def start_film_day_votes(
     ratings: DataFrame,
-    catalog: DataFrame,
     changelog: str,
     checkpoint: str,
     trigger: dict | None = None,
-    min_year: int = RECENT_FROM_YEAR,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``(lag_days, votes)`` for recent films current from the ratings stream."""
-    recent = catalog.where(F.col("movie_year") >= F.lit(min_year)).select("movie_id", "released_on")
-    facts = ratings.join(recent, "movie_id", "inner").select(
-        X.lag_days("rated_at", "released_on").alias("lag_days")
-    )
-    per_lag = facts.groupBy("lag_days").agg(F.count(F.lit(1)).alias("votes"))
-    return _start_changelog(per_lag, changelog, checkpoint, trigger, state_partitions)
+    """Keep ``(movie_id, day, votes, rating_sum)`` current from a stream of distinct ratings; days are UTC."""
+    per_day = ratings.groupBy("movie_id", X.utc_date("rated_at").alias("day")).agg(*_votes())
+    return _start_changelog(per_day, changelog, checkpoint, trigger, state_partitions)
 
 
-def start_daily_genre_votes(
-    lines: DataFrame,
-    catalog: DataFrame,
-    changelog: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    lateness: str = LATENESS,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Per UTC day of rating and genre: ratings that first arrived on time.
+def on_time_ratings(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The distinct ratings of a line stream that first arrived within ``lateness`` of being made.
 
     Lateness is judged per line, from its own arrival time.  A watermark on
     ``rated_at`` would follow the latest rating time seen, so one line dated in
     the future would drop years of on-time ratings; de-duplication therefore
     remembers every key, as in the ingest stream.
     """
-    typed = ingest.valid_ratings(lines)
-    on_time = typed.where(
-        F.col("arrived_at") <= F.col("rated_at") + F.expr(f"INTERVAL {lateness}")
-    )
-    distinct = on_time.dropDuplicates(ingest.RATING_KEY)
-    joined = distinct.join(catalog.select("movie_id", "genre"), "movie_id", "inner")
-    per_day = joined.groupBy(F.window("rated_at", "1 day"), "genre").agg(
-        F.count(F.lit(1)).alias("votes"), F.sum("rating").alias("rating_sum")
-    )
-    cells = per_day.select(
-        X.utc_date("window.start").alias("day"), "genre", "votes", "rating_sum"
-    )
-    return _start_changelog(cells, changelog, checkpoint, trigger, state_partitions)
+    on_time = F.col("arrived_at") <= F.col("rated_at") + F.expr(f"INTERVAL {lateness}")
+    return ingest.valid_ratings(lines).where(on_time).dropDuplicates(ingest.RATING_KEY)
 
 
 def current_result(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
@@ -264,30 +242,32 @@ def compact_changelog(
     return spark.read.parquet(target)
 
 
-def genre_profile_view(spark: SparkSession, changelog: str) -> DataFrame:
-    """``(genre, votes, avg_rating)`` from the genre profile changelog."""
-    cur = current_result(spark, changelog, ["genre"])
-    return cur.select(
-        "genre",
-        F.col("votes").cast("bigint").alias("votes"),
-        X.exact_mean(F.col("rating_sum"), F.col("votes")).alias("avg_rating"),
+def _genre_votes(counts: DataFrame, catalog: DataFrame, keys: Sequence[str]) -> DataFrame:
+    joined = counts.join(catalog.select("movie_id", "genre"), "movie_id")
+    sums = joined.groupBy(*keys).agg(F.sum("votes").alias("votes"), F.sum("rating_sum").alias("rating_sum"))
+    return sums.select(
+        *keys, F.col("votes").cast("bigint").alias("votes"), X.exact_mean(F.col("rating_sum"), F.col("votes")).alias("avg_rating")
     )
 
 
-def lag_attention_view(spark: SparkSession, changelog: str) -> DataFrame:
-    """``(lag_days, votes)`` from the attention changelog."""
-    cur = current_result(spark, changelog, ["lag_days"])
-    return cur.select("lag_days", F.col("votes").cast("bigint").alias("votes"))
+def genre_profile_view(spark: SparkSession, changelog: str, catalog: DataFrame) -> DataFrame:
+    """``(genre, votes, avg_rating)`` from the changelog of :func:`start_film_votes`."""
+    return _genre_votes(current_result(spark, changelog, ["movie_id"]), catalog, ["genre"])
 
 
-def daily_genre_votes_view(spark: SparkSession, changelog: str) -> DataFrame:
-    """``(day, genre, votes, avg_rating)`` from the daily changelog."""
-    cur = current_result(spark, changelog, ["day", "genre"])
-    return cur.select(
-        "day",
-        "genre",
-        F.col("votes").cast("bigint").alias("votes"),
-        X.exact_mean(F.col("rating_sum"), F.col("votes")).alias("avg_rating"),
+def daily_genre_votes_view(spark: SparkSession, changelog: str, catalog: DataFrame) -> DataFrame:
+    """``(day, genre, votes, avg_rating)`` from the changelog of :func:`start_film_day_votes`."""
+    return _genre_votes(current_result(spark, changelog, ["movie_id", "day"]), catalog, ["day", "genre"])
+
+
+def lag_attention_view(
+    spark: SparkSession, changelog: str, catalog: DataFrame, min_year: int = RECENT_FROM_YEAR
+) -> DataFrame:
+    """``(lag_days, votes)`` of recent films from the changelog of :func:`start_film_day_votes`."""
+    recent = catalog.where(F.col("movie_year") >= F.lit(min_year)).select("movie_id", "released_on")
+    joined = current_result(spark, changelog, ["movie_id", "day"]).join(recent, "movie_id")
+    return joined.groupBy(F.date_diff("day", "released_on").alias("lag_days")).agg(
+        F.sum("votes").cast("bigint").alias("votes")
     )
 
 

@@ -66,14 +66,14 @@ def test_streams_reach_the_batch_results_across_restarts(spark):
         ):
             q.awaitTermination()
         for q in [
-            pipeline.start_genre_profile(
-                pipeline.ratings_table_stream(spark, f"{root}/ratings"), cat, f"{root}/profile", f"{root}/ck/profile"
+            pipeline.start_film_votes(
+                pipeline.ratings_table_stream(spark, f"{root}/ratings"), f"{root}/profile", f"{root}/ck/profile"
             ),
-            pipeline.start_lag_attention(
-                pipeline.ratings_table_stream(spark, f"{root}/ratings"), cat, f"{root}/lag", f"{root}/ck/lag"
+            pipeline.start_film_day_votes(
+                pipeline.ratings_table_stream(spark, f"{root}/ratings"), f"{root}/lag", f"{root}/ck/lag"
             ),
-            pipeline.start_daily_genre_votes(
-                pipeline.rating_line_stream(spark, glob), cat, f"{root}/daily", f"{root}/ck/daily"
+            pipeline.start_film_day_votes(
+                pipeline.on_time_ratings(pipeline.rating_line_stream(spark, glob)), f"{root}/daily", f"{root}/ck/daily"
             ),
         ]:
             q.awaitTermination()
@@ -84,13 +84,13 @@ def test_streams_reach_the_batch_results_across_restarts(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     assert spark.read.parquet(f"{root}/quarantine").count() == 2
 
-    profile = {r.genre: (r.votes, r.avg_rating) for r in pipeline.genre_profile_view(spark, f"{root}/profile").collect()}
+    profile = {r.genre: (r.votes, r.avg_rating) for r in pipeline.genre_profile_view(spark, f"{root}/profile", cat).collect()}
     assert profile == {"Sci-Fi": (3, 7.0), "Drama": (2, 7.0)}
 
-    lag = {r.lag_days: r.votes for r in pipeline.lag_attention_view(spark, f"{root}/lag").collect()}
+    lag = {r.lag_days: r.votes for r in pipeline.lag_attention_view(spark, f"{root}/lag", cat).collect()}
     assert sum(lag.values()) == 5
 
-    daily = {(r.day, r.genre): r.votes for r in pipeline.daily_genre_votes_view(spark, f"{root}/daily").collect()}
+    daily = {(r.day, r.genre): r.votes for r in pipeline.daily_genre_votes_view(spark, f"{root}/daily", cat).collect()}
     day0 = datetime.date(2014, 5, 13)
     assert daily == {(day0, "Sci-Fi"): 2, (day0 + datetime.timedelta(days=1), "Drama"): 1}
     assert got.where(F.col("user_id") == "5").count() == 1
