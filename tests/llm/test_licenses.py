@@ -25,6 +25,14 @@ def test_finds_complete_changed_and_repeated_notices(spark, rng):
     assert whole["coverage"] == 1 and whole["start_word"] == 50
 
 
+def test_similar_licenses_are_told_apart(spark, rng):
+    known = templates()
+    rows = [(i, f"{prose(rng, 30)}\n{text}\n{prose(rng, 30)}") for i, text in enumerate(known.values())]
+    rows.append((len(rows), "Licensed under CC BY-ND 4.0."))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"], r["coverage"]) for r in found) == [(i, name, 1.0) for i, name in enumerate(known)]
+
+
 def test_alignment_is_ordered_and_equal(rng):
     a = [b"%d" % rng.randint(0, 20) for _ in range(60)]
     b = [w for w in a if rng.random() > 0.2]
