@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, duck_rows, rows_of
 from filmpulse import jobs
 from filmpulse.plans import duckdb_sql
+from study_rows import duck, duck_rows, rows_of
 
 NAMES = sorted(duckdb_sql.all_queries())
 

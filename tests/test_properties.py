@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
 from filmpulse.plans import ages, genres, release_lag, sketches
 from filmpulse.plans.tables import StudyTables
+from study_rows import rows_of
 
 
 def test_yearly_cells_roll_up_to_genre_totals(spark, small_dir):
