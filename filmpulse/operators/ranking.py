@@ -14,6 +14,8 @@ total order while keeping the work spread out:
 
 This holds at every size.  Every order must end in a unique key so that the
 same rows get the same ranks in every run.
+:func:`place_in_group` numbers the rows of each group in the same way, so a group
+that holds a large share of the rows is still spread over many tasks.
 :func:`small_rank` is the plain window form, for inputs with a proven small
 size such as the result of ``limit(k)`` or one row per genre.
 """
@@ -40,17 +42,21 @@ def order_columns(columns: Sequence[str], ascending: Sequence[bool]) -> list[Col
 _PARTITION_SHIFT = 33
 
 
-def _number(df: DataFrame, columns, ascending, name: str, partitions: int) -> DataFrame:
-    order = order_columns(columns, ascending)
+def _placed(df: DataFrame, order: Sequence[Column], partitions: int) -> DataFrame:
+    """``df`` in order, written with each row's partition and its place there."""
     part = F.spark_partition_id()
     # Within a partition the generated id counts up from the partition's base.
     place = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT)
-    placed = pin(
+    return pin(
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .select("*", part.alias("_part"), place.alias("_place")),
         "ranked",
     )
+
+
+def _number(df: DataFrame, columns, ascending, name: str, partitions: int) -> DataFrame:
+    placed = _placed(df, order_columns(columns, ascending), partitions)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
         "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
@@ -85,6 +91,34 @@ def sequential_rank(
     return sequential_ranks(df, [(name, columns, ascending)], partitions)
 
 
+def place_in_group(
+    df: DataFrame,
+    group: Sequence[str],
+    columns: Sequence[str],
+    name: str = "place",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 0, 1, 2... (BIGINT) within each ``group``, following ``columns`` in ascending order.
+
+    NULLs come first, and NULL group values form a group.  Rows that are equal
+    in ``group`` and ``columns`` take consecutive places in any order.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = _placed(df, [F.col(c).asc_nulls_first() for c in [*group, *columns]], n)
+    # A group's rows form one run per partition: at most ``n`` rows a group.
+    runs = placed.groupBy("_part", *group).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select(
+        F.col("_part").alias("_run_part"),
+        *(F.col(c).alias(f"_run_{c}") for c in group),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+    )
+    same = F.col("_part") == F.col("_run_part")
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_run_{c}"))
+    return placed.join(starts, same).select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
 def small_rank(
     df: DataFrame, columns: Sequence[str], ascending: Sequence[bool], name: str = "rank"
 ) -> DataFrame:
