@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmpulse.functions import columns as X
-from filmpulse.operators.smoothing import robust_local_line
+from filmpulse.operators.smoothing import small_robust_line
 from filmpulse.operators.stats import centered_bins
 from filmpulse.plans.tables import StudyTables, votes_and_mean
 
@@ -186,5 +186,5 @@ def robust_trend_rating_by_lag(t: StudyTables, genre: str = ACTION_GENRE, k: int
         X.positive_ln("lag_days").alias("lx"),
         F.col("avg_rating").alias("ly"),
     )
-    fitted = robust_local_line(pts, "lx", "ly", by=[], keep=["movie_id", "lag_days"])
+    fitted = small_robust_line(pts, "lx", "ly", by=[], keep=["movie_id", "lag_days"])
     return fitted.select("movie_id", "lag_days", "x", "y", "fit")
