@@ -170,7 +170,10 @@ class StudyTables:
     @property
     def lag_facts(self) -> DataFrame:
         """L: one row per rating of a recent film with its signed ``lag_days``."""
-        facts = self.ratings.join(self.recent_catalog.drop("fetched_at"), "movie_id", "inner")
+        return self._with_lag(self.ratings.join(self.recent_catalog.drop("fetched_at"), "movie_id", "inner"))
+
+    @staticmethod
+    def _with_lag(facts: DataFrame) -> DataFrame:
         return facts.withColumn("lag_days", X.lag_days("rated_at", "released_on")).select(
             *LAG_FACT_COLUMNS
         )
