@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from filmpulse.plans import (
     activity,
     ages,
+    audience,
     box_office,
     catalog_store,
     countries,
@@ -26,6 +27,7 @@ from filmpulse.plans import (
     prediction,
     release_lag,
     sketches,
+    verdicts,
 )
 from filmpulse.plans.tables import StudyTables
 from filmpulse.sources import lines as text_lines
@@ -443,6 +445,39 @@ def frequent_films_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_films_approx(_tables(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------
+# Audiences and verdicts
+# ---------------------------------------------------------------------------
+
+
+def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.audience_reach(_tables(spark, data_dir))
+
+
+def user_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.user_rating_bursts(_tables(spark, data_dir))
+
+
+def preview_payoff_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.preview_payoff_verdict(_tables(spark, data_dir))
+
+
+def preview_matched_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.preview_matched_films(_tables(spark, data_dir))
+
+
+def genre_trend_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.genre_trend_verdict(_tables(spark, data_dir))
+
+
+def gross_by_votes_and_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.gross_by_votes_and_rating(_tables(spark, data_dir))
+
+
+def platform_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.platform_agreement(_tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # The whole study
 # ---------------------------------------------------------------------------
@@ -515,6 +550,13 @@ STUDY_RESULTS = {
     "exposure_timing_vs_gross": box_office.exposure_timing_vs_gross,
     "predict_user_ratings": prediction.predict_user_ratings,
     "popularity_vs_score": box_office.popularity_vs_score,
+    "audience_reach": audience.audience_reach,
+    "user_rating_bursts": audience.user_rating_bursts,
+    "preview_payoff_verdict": verdicts.preview_payoff_verdict,
+    "preview_matched_films": verdicts.preview_matched_films,
+    "genre_trend_verdict": verdicts.genre_trend_verdict,
+    "gross_by_votes_and_rating": verdicts.gross_by_votes_and_rating,
+    "platform_agreement": verdicts.platform_agreement,
 }
 
 

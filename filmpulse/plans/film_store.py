@@ -15,24 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmpulse.plans.tables import StudyTables
-from filmpulse.workspace import run_folder
+from filmpulse.workspace import pin_bucketed
 
 ROWS_PER_PART = 2_000_000
 KEY = ["movie_id", "part"]
 
 
-def _bucketed(df: DataFrame, table: str, buckets: int) -> DataFrame:
-    spark = df.sparkSession
-    (
-        df.repartition(buckets, *KEY)  # one file a bucket
-        .write.bucketBy(buckets, *KEY)
-        .sortBy(*KEY)
-        .option("path", run_folder(spark, table))
-        .saveAsTable(table)
-    )
-    return spark.table(table)
-
-
 def store_by_film(t: StudyTables, name: str, buckets: int, rows_per_part: int = ROWS_PER_PART) -> StudyTables:
     """Store R and C as the tables ``NAME_ratings`` and ``NAME_catalog`` and return working tables over them.
 
@@ -56,8 +44,8 @@ def store_by_film(t: StudyTables, name: str, buckets: int, rows_per_part: int =
     return StoredByFilm(
         t.spark,
         t.data_dir,
-        ratings=_bucketed(stored_ratings, f"{name}_ratings", buckets),
-        catalog=_bucketed(stored_catalog, f"{name}_catalog", buckets),
+        ratings=pin_bucketed(stored_ratings, f"{name}_ratings", KEY, buckets),
+        catalog=pin_bucketed(stored_catalog, f"{name}_catalog", KEY, buckets),
         min_year=t.min_year,
     )
 

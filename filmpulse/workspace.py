@@ -39,3 +39,20 @@ def pin(df: DataFrame, name: str = "pinned") -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def pin_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` once as the session's table ``name``, bucketed and sorted by ``keys``.
+
+    Joins and groupings on ``keys`` read the result without a shuffle.  The files
+    lie in a fresh run folder; the table is known to this session's catalog.
+    """
+    spark = df.sparkSession
+    (
+        df.repartition(buckets, *keys)  # one file a bucket
+        .write.bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .option("path", run_folder(spark, name))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
