@@ -4,8 +4,9 @@ A dialogue between several speakers holds one training example per speaker: in
 each, that speaker is the assistant whose words are learned, and all others are
 users under their own names.  System turns belong to nobody and stay as they are.
 
-Very long dialogues are cut into parts of PART_TURNS turn numbers, so a row
-never grows with a dialogue's length.
+Dialogues of more than PART_TURNS turns are cut into parts, so a row never grows
+with a dialogue's length.  Every later part starts with the system turns of the
+first, and every participant gets every part, also those without a word in it.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmpulse.operators.ranking import place_in_group
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNNAMED = "unknown"
 
-PART_TURNS = 64
+PART_TURNS = 1024
 
 
 def escape(text: Column) -> Column:
@@ -39,24 +42,25 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     A turn is written as ``<|im_start|>HEAD`` line feed TEXT ``<|im_end|>`` line
     feed, where HEAD is ``assistant``, ``system`` or ``user name=SPEAKER``.
 
-    * Turns are ordered by ``turn``; ties by speaker, then text.  Repeated rows are said twice.
-    * NULL text is an empty turn, a NULL role a speaker named ``unknown``; a
-      NULL turn number comes first, in part 0.
+    * Turns are ordered by ``turn``, NULL first; ties by speaker, then text.  Repeated rows are said twice.
+    * NULL text is an empty turn, a NULL role a speaker named ``unknown``.
     * A NULL ``conv_id`` is one conversation.
-    * A part in which only the system speaks has no participant and no row.
+    * A conversation in which only the system speaks has no participant and no row.
     * Other columns are ignored; an empty table gives an empty result.
     """
     turns = conversations.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
-        F.struct(
-            F.col("turn"),
-            F.coalesce("role", F.lit(UNNAMED)).alias("speaker"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        ).alias("said"),
+        F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("")).alias("conv"),
+        "turn",
+        F.coalesce("role", F.lit(UNNAMED)).alias("speaker"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    dialogues = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    speakers = F.array_sort(F.array_distinct(F.filter(F.col("said.speaker"), lambda s: s != SYSTEM)))
+    placed = place_in_group(turns, ["conv"], ["turn", "speaker", "text"]).withColumn("part", F.expr(f"place div {part_turns}"))
+    parts = placed.groupBy("conv", "part").agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("said"))
+    rules = parts.where("part = 0").select("conv", F.filter("said", lambda turn: turn["speaker"] == SYSTEM).alias("rules"))
+    later = parts.where("part > 0").join(rules, "conv").select("conv", "part", F.concat("rules", "said").alias("said"))
+    participants = placed.where(F.col("speaker") != SYSTEM).select("conv", F.col("speaker").alias("assistant")).distinct()
+    dialogues = parts.where("part = 0").union(later).join(participants, "conv")
+    conv_id = F.when(F.col("conv") != "", F.substr("conv", F.lit(2)).cast(conversations.schema["conv_id"].dataType))
 
     def render(turn: Column) -> Column:
         own = turn["speaker"] == F.col("assistant")
@@ -82,10 +86,9 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("learned"))
     return (
-        dialogues.withColumn("assistant", F.explode(speakers))
-        .withColumn("pieces", F.transform("said", render))
+        dialogues.withColumn("pieces", F.transform("said", render))
         .select(
-            "conv_id",
+            conv_id.alias("conv_id"),
             "part",
             "assistant",
             F.concat_ws("", F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n")))).alias("text"),
