@@ -176,7 +176,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_TEXTS)
         .groupBy("lang")
-        .agg(F.concat_ws("\\n", F.sort_array(F.collect_list("text"))).alias("text"))
+        .agg(F.concat_ws("\n", F.sort_array(F.collect_list("text"))).alias("text"))
         .collect()
     )
     each = SAMPLE_LETTERS // max(1, len(rows))
@@ -197,4 +197,5 @@ def language_of(model: LanguageModel, text: Column, spark) -> Column:
         for texts in batches:
             yield shared.value.predict(texts.tolist())
 
-    return predict(text)
+    # So marked, it runs once where a plan both filters by the result and returns it.
+    return predict.asNondeterministic()(text)
