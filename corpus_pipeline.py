@@ -19,9 +19,17 @@ from filmpulse.workspace import pin
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: without text or without a letter."""
+    """Name the language of documents that lack it, and drop those without a letter, which are in none.
+
+    The model learns from the documents that have a ``lang``.  If none has one, it
+    can't name languages: ``lang`` stays NULL and no document with a letter is dropped.
+    """
     model = learn_languages(docs)
-    return docs.where(language_of(model, F.col("text"), spark)["language"] != UNKNOWN)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guessed = docs.select(F.struct("*").alias("doc"), language_of(model, F.col("text"), spark)["language"].alias("guess"))
+    named = {"lang": F.coalesce("doc.lang", "guess")}
+    return guessed.where(F.col("guess") != UNKNOWN).select(*(named.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
