@@ -46,3 +46,27 @@ def test_odd_rows(spark, odd_documents, no_documents, texts):
     assert found == {(1, 1), (None, 1), (20, 1), (3, None), (22, None)}
     assert find_benchmark_passages(no_documents, items).count() == 0
     assert find_benchmark_passages(odd_documents, items.limit(0)).count() == 0
+
+
+def test_every_overlap_of_13_words_is_found_as_by_brute_force(spark):
+    rng = random.Random(5)
+    items = [(i, prose(rng, n)) for i, n in enumerate([60, 40, 25, 13, 12, 11, 10, 9, 7, 5, 4, 2])]
+    docs = []
+    for _, text in items:
+        words = text.split()
+        for n in (9, 10, 12, 13, 14, 20):
+            for first in {0, max(0, len(words) - n), max(0, len(words) - n) // 2}:
+                docs.append(" ".join([prose(rng, rng.choice([0, 1, 6])), *words[first : first + n], prose(rng, rng.choice([0, 2, 30]))]).strip())
+    rows = list(enumerate(docs))
+
+    def overlaps(doc, item):
+        """Whether the texts share 13 words in a row, or the shorter item or document stands in the other."""
+        doc, item = doc.split(), item.split()
+        n = len(item) if len(item) < 10 else min(13, len(item), len(doc))
+        return n >= 5 and any(doc[i : i + n] == item[j : j + n] for i in range(len(doc) - n + 1) for j in range(len(item) - n + 1))
+
+    found = find_benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), min_agreement=1.0
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d, doc in rows for i, item in items if overlaps(doc, item) and len(doc.split()) >= min(10, len(item.split()))}
+    assert {r["item_id"] for r in found} == set(range(10))
