@@ -20,6 +20,22 @@ def test_less_than_one_block_from_target(spark):
         assert all(abs(done[s] - weights[s] * (slot + 1)) < 1 for s in sizes)
 
 
+def test_uneven_weights_never_drift(spark):
+    weights = {"a": 0.0104, "b": 0.3333, "c": 0.0987, "d": 0.5576}
+    slots = 50_000
+    docs = spark.range(slots).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 520 THEN 'a' WHEN id < 17185 THEN 'b' WHEN id < 22120 THEN 'c' ELSE 'd' END AS source"
+    )
+    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    rows = mix_sources(docs, table, block_docs=1).select("doc.source", "position").orderBy("position").collect()
+    assert len(rows) == slots == len({r["position"] for r in rows})
+    done = dict.fromkeys(weights, 0)
+    for slot, row in enumerate(rows[:49_900]):
+        assert row["position"] == slot
+        done[row["source"]] += 1
+        assert all(abs(done[s] - w * (slot + 1)) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_rare_sources_share_a_lane(spark):
     rows = [(i, "main") for i in range(5000)] + [(5000 + i, f"s{i}") for i in range(40)]
     placed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), sharpness=1.0, block_docs=1)
