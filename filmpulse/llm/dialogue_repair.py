@@ -200,21 +200,26 @@ def repair_conversations(conversations: DataFrame, chunk_turns: int = CHUNK_TURN
         .agg(F.min("place").alias("place"))
         .select("conv", "place", F.lit(True).alias("first"))
     )
-    last = F.substring(F.rtrim(F.translate(text, WHITESPACE, " " * len(WHITESPACE))), -1, 1)
+    initial = F.substring("role", 1, 1)
+    # Texts stay behind: only the last letter of each moves on.
+    marks = rows.select(
+        "conv",
+        "place",
+        F.when(initial.isin("s", "u", "a"), initial).otherwise("-").alias("known"),
+        F.substring(F.rtrim(F.translate(text, WHITESPACE, " " * len(WHITESPACE))), -1, 1).alias("last"),
+    )
     fault = (
-        F.when(F.coalesce(last, F.lit("")) == "", "b")
+        F.when(F.coalesce("last", F.lit("")) == "", "b")
         .when(F.col("first").isNull(), "d")
-        .when(~last.isin(".", "!", "?"), "t")
+        .when(~F.col("last").isin(".", "!", "?"), "t")
         .otherwise("-")
     )
-    initial = F.substring("role", 1, 1)
-    known = F.when(initial.isin("s", "u", "a"), initial).otherwise("-")
     chunk = F.expr(f"place div {chunk_turns}")
-    own = F.struct("place", F.concat(known, fault).alias("turn"))
+    own = F.struct("place", F.concat("known", fault).alias("turn"))
     # The first turn of a chunk is also shown to the chunk before it.
     opens = (F.col("place") > 0) & (F.col("place") % chunk_turns == 0)
-    letters = rows.join(firsts, ["conv", "place"], "left").select(
-        "conv", "place", chunk.alias("chunk"), own.alias("own"), F.when(opens, known).alias("opening")
+    letters = marks.join(firsts, ["conv", "place"], "left").select(
+        "conv", "place", chunk.alias("chunk"), own.alias("own"), F.when(opens, F.col("known")).alias("opening")
     )
     shown = letters.where("opening is not null").select(
         "conv", "place", (F.col("chunk") - 1).alias("chunk"), F.lit(None).cast(letters.schema["own"].dataType).alias("own"), "opening"
