@@ -24,7 +24,8 @@ The pipeline has two layers:
 
    The daily per-genre counts read the raw lines instead of the ingested table,
    because lateness is judged by arrival time: a rating counts only when some
-   line carrying it arrived within seven days of the rating.
+   line carrying it arrived within seven days of the rating.  A day closes when
+   these seven days are over, and its keys and counts leave the state.
 """
 
 from __future__ import annotations
@@ -52,8 +53,12 @@ RATINGS_SCHEMA = T.StructType(
     ]
 )
 
+#: How long after it was made a rating may arrive and still count for its day (whole days).
 LATENESS = "7 days"
 
+#: Files may land this much out of the order in which their lines arrived.
+DISORDER = "1 day"
+
 
 def rating_line_stream(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
@@ -205,16 +210,50 @@ def start_film_day_votes(
     return _start_changelog(per_day, changelog, checkpoint, trigger, state_partitions)
 
 
-def on_time_ratings(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def on_time_ratings(lines: DataFrame, lateness: str = LATENESS, disorder: str = DISORDER) -> DataFrame:
     """The distinct ratings of a line stream that first arrived within ``lateness`` of being made.
 
-    Lateness is judged per line, from its own arrival time.  A watermark on
-    ``rated_at`` would follow the latest rating time seen, so one line dated in
-    the future would drop years of on-time ratings; de-duplication therefore
-    remembers every key, as in the ingest stream.
+    Each comes with ``closes_at``, the end of its lateness, and is remembered until then.
+    Spark goes by the lower of all watermarks of a query.  Here they follow two clocks:
+    the latest rating time, and the latest arrival, less ``disorder`` between files.
+    So a line dated in the future closes nothing early, and its own key stays until
+    its own time has come.
     """
-    on_time = F.col("arrived_at") <= F.col("rated_at") + F.expr(f"INTERVAL {lateness}")
-    return ingest.valid_ratings(lines).where(on_time).dropDuplicates(ingest.RATING_KEY)
+    closes_at = F.col("rated_at") + F.expr(f"INTERVAL {lateness}")
+    ratings = (
+        ingest.valid_ratings(lines)
+        .where(F.col("arrived_at") <= closes_at)
+        .select(*ingest.RATING_KEY, closes_at.alias("closes_at"))
+    )
+    # Moves the arrival watermark and adds no row: nothing arrived in year 1.
+    arrivals = (
+        lines.select(*(F.lit(None).cast(ratings.schema[c].dataType).alias(c) for c in ingest.RATING_KEY), F.col("arrived_at").alias("closes_at"))
+        .withWatermark("closes_at", disorder)
+        .where("closes_at < timestamp '0001-01-02'")
+    )
+    return ratings.withWatermark("closes_at", lateness).union(arrivals).dropDuplicates([*ingest.RATING_KEY, "closes_at"])
+
+
+def start_daily_votes(
+    lines: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+    lateness: str = LATENESS,
+) -> StreamingQuery:
+    """Keep ``(movie_id, day, votes, rating_sum)`` of on-time ratings current until each day closes.
+
+    A UTC day closes when the lateness of its last moment is over.  Its counts then
+    leave the state and stay in the changelog as they are.
+    """
+    per_day = (
+        on_time_ratings(lines, lateness)
+        .groupBy("movie_id", F.window("closes_at", "1 day").alias("open"))
+        .agg(*_votes())
+        .select("movie_id", X.utc_date(F.col("open.start") - F.expr(f"INTERVAL {lateness}")).alias("day"), "votes", "rating_sum")
+    )
+    return _start_changelog(per_day, changelog, checkpoint, trigger, state_partitions)
 
 
 def current_result(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
@@ -256,7 +295,7 @@ def genre_profile_view(spark: SparkSession, changelog: str, catalog: DataFrame)
 
 
 def daily_genre_votes_view(spark: SparkSession, changelog: str, catalog: DataFrame) -> DataFrame:
-    """``(day, genre, votes, avg_rating)`` from the changelog of :func:`start_film_day_votes`."""
+    """``(day, genre, votes, avg_rating)`` from the changelog of :func:`start_daily_votes`."""
     return _genre_votes(current_result(spark, changelog, ["movie_id", "day"]), catalog, ["day", "genre"])
 
 

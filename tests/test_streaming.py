@@ -72,9 +72,7 @@ def test_streams_reach_the_batch_results_across_restarts(spark):
             pipeline.start_film_day_votes(
                 pipeline.ratings_table_stream(spark, f"{root}/ratings"), f"{root}/lag", f"{root}/ck/lag"
             ),
-            pipeline.start_film_day_votes(
-                pipeline.on_time_ratings(pipeline.rating_line_stream(spark, glob)), f"{root}/daily", f"{root}/ck/daily"
-            ),
+            pipeline.start_daily_votes(pipeline.rating_line_stream(spark, glob), f"{root}/daily", f"{root}/ck/daily"),
         ]:
             q.awaitTermination()
 
@@ -96,6 +94,27 @@ def test_streams_reach_the_batch_results_across_restarts(spark):
     assert got.where(F.col("user_id") == "5").count() == 1
 
 
+def test_days_close_and_leave_the_state(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    # Made-up lines: one dated 100 days ahead arrives first and again 90 and 120 days later.
+    ahead = "9::0000001::4::%d" % (T0 + 100 * DAY)
+    days = {0: [ahead], 1: [], 30: [], 60: [], 90: [ahead], 120: [ahead], 121: []}
+    rows = []
+    for k, (day, extra) in enumerate(days.items()):
+        lines = [*extra, *("%d::0000001::8::%d" % (user, T0 + day * DAY) for user in range(1, 6))]
+        spark.createDataFrame([(line, arrived(day * DAY + 60)) for line in lines], RATING_LINES_SCHEMA).write.parquet(f"{root}/landing/{k}")
+        query = pipeline.start_daily_votes(
+            pipeline.rating_line_stream(spark, f"{root}/landing/*/*.parquet"), f"{root}/daily", f"{root}/ck", state_partitions=2
+        )
+        query.awaitTermination()
+        rows.append([op["numRowsTotal"] for op in query.lastProgress["stateOperators"]])
+    # Counts per day, and keys of ratings: only days still open and the line ahead of its time are held.
+    assert all(counts <= 3 and keys <= 11 for counts, keys in rows), rows
+    counts = pipeline.current_result(spark, f"{root}/daily", ["movie_id", "day"]).collect()
+    day0 = datetime.date(2014, 5, 13)
+    assert {(r.day - day0).days: r.votes for r in counts} == {0: 5, 1: 5, 30: 5, 60: 5, 90: 5, 100: 1, 120: 5, 121: 5}
+
+
 def test_compacted_changelog_keeps_the_newest_rows(spark):
     root = tempfile.mkdtemp(prefix="run-")
     log = f"{root}/changelog"
