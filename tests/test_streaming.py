@@ -115,6 +115,21 @@ def test_days_close_and_leave_the_state(spark):
     assert {(r.day - day0).days: r.votes for r in counts} == {0: 5, 1: 5, 30: 5, 60: 5, 90: 5, 100: 1, 120: 5, 121: 5}
 
 
+def state_metrics(query) -> set[str]:
+    query.awaitTermination()
+    return {name for op in query.lastProgress["stateOperators"] for name in op["customMetrics"]}
+
+
+def test_ingest_keeps_its_state_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(BATCHES[0], RATING_LINES_SCHEMA).write.parquet(f"{root}/landing/0")
+    settings = {name: spark.conf.get(name, None) for name in pipeline.STATE_STORE}
+    lines = pipeline.rating_line_stream(spark, f"{root}/landing/*/*.parquet")
+    for query in pipeline.start_rating_ingest(lines, f"{root}/ratings", f"{root}/quarantine", f"{root}/ck"):
+        assert "rocksdbPutCount" in state_metrics(query)
+    assert settings == {name: spark.conf.get(name, None) for name in pipeline.STATE_STORE}
+
+
 def test_compacted_changelog_keeps_the_newest_rows(spark):
     root = tempfile.mkdtemp(prefix="run-")
     log = f"{root}/changelog"
