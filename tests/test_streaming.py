@@ -130,6 +130,17 @@ def test_ingest_keeps_its_state_on_disk(spark):
     assert settings == {name: spark.conf.get(name, None) for name in pipeline.STATE_STORE}
 
 
+def live_counts_metrics(spark, start) -> set[str]:
+    root = tempfile.mkdtemp(prefix="run-")
+    lines = spark.createDataFrame(BATCHES[0], RATING_LINES_SCHEMA)
+    ingest.valid_ratings(lines).select(*ingest.RATINGS_COLUMNS).write.parquet(f"{root}/ratings")
+    return state_metrics(start(pipeline.ratings_table_stream(spark, f"{root}/ratings"), f"{root}/counts", f"{root}/ck"))
+
+
+def test_film_counts_keep_their_state_on_disk(spark):
+    assert "rocksdbPutCount" in live_counts_metrics(spark, pipeline.start_film_votes)
+
+
 def test_compacted_changelog_keeps_the_newest_rows(spark):
     root = tempfile.mkdtemp(prefix="run-")
     log = f"{root}/changelog"
