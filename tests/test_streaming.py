@@ -141,6 +141,10 @@ def test_film_counts_keep_their_state_on_disk(spark):
     assert "rocksdbPutCount" in live_counts_metrics(spark, pipeline.start_film_votes)
 
 
+def test_film_day_counts_keep_their_state_on_disk(spark):
+    assert "rocksdbPutCount" in live_counts_metrics(spark, pipeline.start_film_day_votes)
+
+
 def test_compacted_changelog_keeps_the_newest_rows(spark):
     root = tempfile.mkdtemp(prefix="run-")
     log = f"{root}/changelog"
