@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from filmpulse.plans import genres, release_lag
 from filmpulse.plans.tables import StudyTables
+from filmpulse.workspace import pin
+from study_rows import rows_of
 
 
 def plan_text(df) -> str:
@@ -75,3 +77,17 @@ def test_each_input_is_read_once(spark, small_dir):
         text = plan_text(df)
         assert text.count("ReadSchema: struct<line:string") == 1
         assert text.count("from_json(") == 1
+
+
+def test_counts_per_film_come_from_their_stored_tables(spark, small_dir):
+    parsed = StudyTables(spark, small_dir)
+    stored = StudyTables(
+        spark,
+        small_dir,
+        catalog=parsed.catalog_with_raw,
+        film_years=pin(parsed.film_totals("rating_year")),
+        recent_cells=pin(parsed.lag_cells()),
+    )
+    for ask in (StudyTables.film_totals, lambda t: t.film_totals("rating_year"), StudyTables.lag_cells):
+        assert "struct<line:string" not in plan_text(ask(stored))
+        assert rows_of(ask(stored)) == rows_of(ask(parsed))
