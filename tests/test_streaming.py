@@ -130,6 +130,16 @@ def test_ingest_keeps_its_state_on_disk(spark):
     assert settings == {name: spark.conf.get(name, None) for name in pipeline.STATE_STORE}
 
 
+def test_ingest_writes_its_state_without_counting_it(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(BATCHES[0], RATING_LINES_SCHEMA).write.parquet(f"{root}/landing/0")
+    lines = pipeline.rating_line_stream(spark, f"{root}/landing/*/*.parquet")
+    for query in pipeline.start_rating_ingest(lines, f"{root}/ratings", f"{root}/quarantine", f"{root}/ck"):
+        query.awaitTermination()
+        first = query.recentProgress[0]["stateOperators"][0]
+        assert first["numRowsUpdated"] > 0 and first["numRowsTotal"] == 0
+
+
 def live_counts_metrics(spark, start) -> set[str]:
     root = tempfile.mkdtemp(prefix="run-")
     lines = spark.createDataFrame(BATCHES[0], RATING_LINES_SCHEMA)
