@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -140,6 +141,19 @@ def test_ingest_writes_its_state_without_counting_it(spark):
         assert first["numRowsUpdated"] > 0 and first["numRowsTotal"] == 0
 
 
+def test_a_finished_run_leaves_no_state_open(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(BATCHES[0], RATING_LINES_SCHEMA).write.parquet(f"{root}/landing/0")
+    # Open state has a working folder of its own below Spark's local folder.
+    local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf())
+    before = set(Path(local).glob("StateStoreId*"))
+    lines = pipeline.rating_line_stream(spark, f"{root}/landing/*/*.parquet")
+    for query in pipeline.start_rating_ingest(lines, f"{root}/ratings", f"{root}/quarantine", f"{root}/ck"):
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"]
+    assert set(Path(local).glob("StateStoreId*")) <= before
+
+
 def live_counts_metrics(spark, start) -> set[str]:
     root = tempfile.mkdtemp(prefix="run-")
     lines = spark.createDataFrame(BATCHES[0], RATING_LINES_SCHEMA)
